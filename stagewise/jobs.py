@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.catalog import read_table, table_path
-from stagewise.design import designs_for, resolve_designs
+from stagewise.design import designs_for
+from stagewise.design import resolve_designs as _resolve_designs
 from stagewise.plans import analysis, decisions, models, panel, visits
-from stagewise.session import job_dir
+from stagewise.session import job_dir, prepare
 from stagewise.sources.tables import export_results as write_exports
 
 # Cut-off of the nightly-load and as-of examples: the start of 2025.
@@ -28,10 +29,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _designs(spark: SparkSession, root: str) -> DataFrame:
-    return resolve_designs(read_table(spark, root, "studies"))
+    return _resolve_designs(read_table(spark, root, "studies"))
 
 
 def _stages(spark: SparkSession, root: str) -> analysis.StageAnalysis:
+    prepare(spark)
     return analysis.analyse_stages(_clean(spark, root), _designs(spark, root))
 
 
@@ -75,7 +77,7 @@ def approx_distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 # -- designs ------------------------------------------------------------------
 
-def resolve_designs_job(spark: SparkSession, root: str) -> DataFrame:
+def resolve_designs(spark: SparkSession, root: str) -> DataFrame:
     return _designs(spark, root)
 
 
@@ -198,3 +200,159 @@ def chg_quantiles(spark: SparkSession, root: str) -> DataFrame:
     chg = panel.change_from_baseline(_clean(spark, root))
     targets = designs_for(chg.select("study_id").distinct(), _designs(spark, root))
     return quantiles(chg, targets)
+
+
+# -- wide extracts ----------------------------------------------------------------
+
+def wide_to_long_scores(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import wide
+
+    return wide.wide_to_long_scores(read_table(spark, root, "wide_scores"))
+
+
+def assign_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import wide
+
+    subjects = wide.distinct_extracts(read_table(spark, root, "wide_scores")).select(
+        "study_id", "stage", "arm", "subject_id"
+    )
+    return wide.assign_cohorts(subjects, ["study_id", "stage", "arm"], "subject_id", size=10)
+
+
+def profile_moments(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import moments, wide
+
+    return moments.profile_moments(
+        read_table(spark, root, "wide_scores").drop("extracted_at"), ["study_id", "stage", "arm"], wide.SCORE_COLUMNS
+    )
+
+
+def analyze_wide_studies(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import wide
+
+    prepare(spark)
+    clean = wide.as_clean_visits(wide.wide_to_long_scores(read_table(spark, root, "wide_scores")))
+    stages = analysis.analyse_stages(clean, _designs(spark, root))
+    decided, _ = analysis.two_stage_decisions(stages)
+    return decided
+
+
+# -- moment files -----------------------------------------------------------------
+
+def read_moment_files(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import moments
+
+    return moments.read_moment_files(read_table(spark, root, "moment_lines"))
+
+
+def moment_file_rejects(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import moments
+
+    return moments.moment_file_rejects(read_table(spark, root, "moment_lines"))
+
+
+def moment_cov(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import moments
+
+    return moments.moment_cov(moments.read_moment_files(read_table(spark, root, "moment_lines")))
+
+
+def moment_cholesky(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import moments
+
+    return moments.moment_cholesky(read_table(spark, root, "moment_lines"))
+
+
+# -- benchmark timings --------------------------------------------------------------
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.latest_bench_results(read_table(spark, root, "bench_timings"))
+
+
+def latest_bench_results(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.sources.tables import save_parquet
+
+    return save_parquet(_latest(spark, root), f"{job_dir(spark, 'latest_bench_results')}/timings", spark)
+
+
+def fastest_slowest(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.fastest_slowest(_latest(spark, root))
+
+
+def percent_slower(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.percent_slower(_latest(spark, root))
+
+
+def relative_ranking(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.relative_ranking(_latest(spark, root))
+
+
+def average_leader(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.average_leader(_latest(spark, root))
+
+
+def scaling_factors(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.scaling_factors(_latest(spark, root))
+
+
+def timings_wide_csv(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    wide = timings.timings_wide(_latest(spark, root))
+    timings.write_timings_csv(wide, f"{job_dir(spark, 'timings_wide_csv')}/csv")
+    return wide
+
+
+def timings_json(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    docs = timings.timings_json(_latest(spark, root))
+    path = f"{job_dir(spark, 'timings_json')}/json"
+    timings.write_timings_json(docs, path)
+    return spark.read.schema(docs.schema).json(path)
+
+
+def timings_report_text(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.timings_report_text(_latest(spark, root))
+
+
+# -- run log --------------------------------------------------------------------------
+
+def clean_run_log(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import runs
+    from stagewise.sources.tables import save_parquet
+
+    clean = runs.clean_run_log(read_table(spark, root, "run_log"))
+    return save_parquet(clean, f"{job_dir(spark, 'clean_run_log')}/runs", spark)
+
+
+def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import runs
+
+    return runs.run_durations(runs.clean_run_log(read_table(spark, root, "run_log")))
+
+
+def run_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import runs
+
+    return runs.run_state_summary(runs.clean_run_log(read_table(spark, root, "run_log")))
+
+
+def run_elapsed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import runs
+
+    return runs.run_elapsed_quantiles(runs.clean_run_log(read_table(spark, root, "run_log")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stagewise.catalog import STUDIES, VISITS
 from stagewise.design import DEFAULT_DESIGN, Design, designs_for, resolve_designs
 from stagewise.plans import decisions, models, panel, visits
+from stagewise.session import prepare, shared_dir
 from stagewise.sources.tables import save_parquet
 
 ANALYSIS_COLUMNS = [
@@ -43,11 +44,18 @@ class StageAnalysis:
 
 
 def analyse_stages(clean: DataFrame, designs: DataFrame, design: Design = DEFAULT_DESIGN) -> StageAnalysis:
-    """Change from baseline, completeness, fit, contrast and inference for every study stage."""
+    """Change from baseline, completeness, fit, contrast and inference for every study stage.
+
+    The cell moments and the fits (a few dozen rows per study stage) are
+    checkpointed to the shared folder: the visit rows are then read once for
+    all later steps, and the optimiser does not push later filters into the
+    closed-form fit expressions.
+    """
+    shared_dir(clean.sparkSession)
     chg = panel.change_from_baseline(clean)
     subjects = panel.complete_subjects(chg)
-    cells = models.cell_stats(panel.model_rows(chg))
-    fits = models.fit_ar1(cells, subjects)
+    cells = models.cell_stats(panel.model_rows(chg)).checkpoint()
+    fits = models.fit_ar1(cells, subjects).checkpoint()
     targets = designs_for(fits.select("study_id").distinct(), designs, design)
     estimates = models.contrast_estimate(fits, cells, targets)
     dfs = models.contrast_df(fits)
@@ -76,6 +84,7 @@ def run_two_stage(spark: SparkSession, visits_path: str, studies_path: str, out_
                   efficacy_rule: str = "reference", design: Design = DEFAULT_DESIGN) -> tuple[DataFrame, DataFrame]:
     """The production job.  Writes, under ``out_dir``: ``quarantine``, ``clean_visits``,
     ``stage_fits``, ``decisions`` and ``zone_summary``; returns the last two read back."""
+    prepare(spark)
     raw = spark.read.schema(VISITS).parquet(visits_path)
     studies = spark.read.schema(STUDIES).parquet(studies_path)
     save_parquet(visits.quarantine_rows(raw), f"{out_dir}/quarantine")

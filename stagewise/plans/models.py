@@ -66,7 +66,7 @@ def with_rho(df: DataFrame, A: str = "A", B: str = "B", C: str = "C", out: str =
     a = -(T-2)B/d, b = -(A+TC)/d, c = TB/d and d = (T-1)C.  The cubic is
     positive at -1 and negative at +1, so exactly one root lies in (-1, 1):
     the middle one of the trigonometric solution.  Two Newton steps polish
-    it.  Each step is its own named column so the expressions stay small.
+    it inside one higher-order function, so the expression stays small.
     """
     a, b, c = F.col("_a"), F.col("_b"), F.col("_c")
     df = df.withColumn("_d", (T - 1) * F.col(C))
@@ -83,11 +83,13 @@ def with_rho(df: DataFrame, A: str = "A", B: str = "B", C: str = "C", out: str =
     df = df.withColumn("_arg", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), arg)))
     root = 2.0 * F.sqrt(-p / 3.0) * F.cos(F.acos(F.col("_arg")) / 3.0 - 2.0 * math.pi / 3.0) - a / 3.0
     df = df.withColumn("_r", finite(root))
-    for _ in range(2):
-        r = F.col("_r")
+
+    def newton(r, _):
         f = ((r + a) * r + b) * r + c
         fp = (3.0 * r + 2.0 * a) * r + b
-        df = df.withColumn("_r", r - F.coalesce(div(f, fp), F.lit(0.0)))
+        return r - F.coalesce(F.try_divide(f, fp), F.lit(0.0))
+
+    df = df.withColumn("_r", F.aggregate(F.array(F.lit(1), F.lit(2)), F.col("_r"), newton))
     # C = 0 forces B = 0 and the score reduces to A rho = 0.
     df = df.withColumn(out, F.when(F.col("_d") == 0, F.lit(0.0)).otherwise(finite(F.col("_r"))))
     return df.drop("_d", "_a", "_b", "_c", "_p", "_q", "_arg", "_r")
@@ -105,9 +107,7 @@ def fit_from_cells(cells: DataFrame, stages: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("t") > FIRST, F.col("cp"))).alias("B"),
         F.sum(F.when((F.col("t") > FIRST) & (F.col("t") < LAST), F.col("ss"))).alias("C"),
     )
-    # One row per study stage: this exchange is cheap, and it keeps the
-    # generated code of the closed form apart from the aggregation feeding it.
-    fits = stages.join(sums, STAGE, "left").repartition(*STAGE)
+    fits = stages.join(sums, STAGE, "left")
     nu = F.col("n0") + F.col("n1") - 2
     fits = with_rho(fits)
     r = F.col("rho_raw")
@@ -127,7 +127,7 @@ def fit_from_cells(cells: DataFrame, stages: DataFrame) -> DataFrame:
         F.when(~failed, r).alias("rho"),
         F.when(failed, F.lit(1)).otherwise(F.lit(0)).alias("status"),
     )
-    return fits.repartition(*STAGE)
+    return fits
 
 
 def stage_counts(subjects: DataFrame) -> DataFrame:

@@ -19,11 +19,24 @@ def local_session(cores: int = 8, app: str = "stagewise") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings the model jobs rely on.
+
+    The closed-form fits are chains of named intermediate columns; Catalyst's
+    constraint propagation re-expands such chains into exponentially large
+    inferred filters, so it is switched off.  Nothing else is changed.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
