@@ -356,3 +356,44 @@ def run_elapsed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import runs
 
     return runs.run_elapsed_quantiles(runs.clean_run_log(read_table(spark, root, "run_log")))
+
+
+# -- streams and batch loads -----------------------------------------------------------
+
+def stream_visit_feed(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.streaming import feeds
+
+    return feeds.stream_visit_feed(spark, table_path(root, "visits"), job_dir(spark, "stream_visit_feed"))
+
+
+def stream_interim_readiness(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.streaming import feeds
+
+    return feeds.stream_interim_readiness(
+        spark, table_path(root, "visits"), _designs(spark, root), job_dir(spark, "stream_interim_readiness")
+    )
+
+
+def stream_run_log(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.streaming import feeds
+
+    return feeds.stream_run_log(spark, table_path(root, "run_log"), job_dir(spark, "stream_run_log"))
+
+
+def stream_bench_results(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.streaming import feeds
+
+    return feeds.stream_bench_results(spark, table_path(root, "bench_timings"), job_dir(spark, "stream_bench_results"))
+
+
+def merge_visit_batches(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import loads
+
+    raw = read_table(spark, root, "visits")
+    first = raw.filter(F.col("recorded_at") < F.lit(CUTOFF).cast("timestamp_ntz"))
+    second = raw.filter(F.col("recorded_at") >= F.lit(CUTOFF).cast("timestamp_ntz"))
+    table = f"{job_dir(spark, 'merge_visit_batches')}/clean_visits"
+    loads.build_table(spark, first, table)
+    loads.merge_batch(spark, second, table)
+    loads.merge_batch(spark, second, table)
+    return loads.read_clean(spark, table)
