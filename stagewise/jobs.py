@@ -397,3 +397,11 @@ def merge_visit_batches(spark: SparkSession, root: str) -> DataFrame:
     loads.merge_batch(spark, second, table)
     loads.merge_batch(spark, second, table)
     return loads.read_clean(spark, table)
+
+
+def fit_mmrm(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import mmrm
+
+    chg = panel.change_from_baseline(_clean(spark, root))
+    targets = designs_for(chg.select("study_id").distinct(), _designs(spark, root))
+    return mmrm.fit_mmrm(chg, targets)
