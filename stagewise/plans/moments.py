@@ -134,7 +134,7 @@ def moment_factors(cholesky: DataFrame, cov: DataFrame) -> DataFrame:
 
     def entry(i, j):
         hit = F.filter(F.col("cells"), lambda c: (c["i"] == i) & (c["j"] == j))
-        return F.coalesce(hit[0]["l"], F.lit(0.0))
+        return F.coalesce(F.get(hit, 0)["l"], F.lit(0.0))
 
     factor = F.transform(idx, lambda i: F.transform(idx, lambda j: entry(i, j)))
     return cells.select(*FILE, factor.alias("factor")).join(means, FILE)

@@ -129,7 +129,7 @@ def timings_json(latest: DataFrame) -> DataFrame:
     def times_of(e):
         def at(s):
             hit = F.filter(F.col("cells"), lambda c: (c["env"] == e) & (c["size"] == s))
-            return F.when(F.size(hit) > 0, hit[0]["seconds"])
+            return F.get(hit, 0)["seconds"]
 
         return F.transform(F.col("sizes"), at)
 
