@@ -49,7 +49,9 @@ def analyse_stages(clean: DataFrame, designs: DataFrame, design: Design = DEFAUL
     The cell moments and the fits (a few dozen rows per study stage) are
     checkpointed to the shared folder: the visit rows are then read once for
     all later steps, and the optimiser does not push later filters into the
-    closed-form fit expressions.
+    closed-form fit expressions.  The inference table (one row per study
+    stage) is checkpointed too, so decisions that read both stages do not
+    repeat the t and F tail computations.
     """
     shared_dir(clean.sparkSession)
     chg = panel.change_from_baseline(clean)
@@ -59,7 +61,7 @@ def analyse_stages(clean: DataFrame, designs: DataFrame, design: Design = DEFAUL
     targets = designs_for(fits.select("study_id").distinct(), designs, design)
     estimates = models.contrast_estimate(fits, cells, targets)
     dfs = models.contrast_df(fits)
-    inference = models.contrast_inference(estimates, dfs, targets)
+    inference = models.contrast_inference(estimates, dfs, targets).checkpoint()
     return StageAnalysis(chg, subjects, cells, fits, designs, targets, estimates, dfs, inference)
 
 

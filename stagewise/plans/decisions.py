@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.design import DEFAULT_DESIGN, Design, designs_for
-from stagewise.functions.dist import normal_sf, signed_z, upper_quantile
+from stagewise.functions.dist import normal_cdf, normal_quantile, normal_sf, upper_quantile
 
 ZONES = ("FUTILE", "UNFAVO", "PROMIS", "FAVORA", "EFFICA")
 FLAGS = {"FUTILE": "fut_flag", "UNFAVO": "unf_flag", "PROMIS": "prm_flag", "FAVORA": "fav_flag", "EFFICA": "eff_flag"}
@@ -48,6 +48,26 @@ def conditional_power(z: Column) -> Column:
     return normal_sf(F.col("cst2") / F.col("w2") - z * r - z / r)
 
 
+def with_conditional_power(df: DataFrame, z: str, out: str = "cond_power") -> DataFrame:
+    """Add ``conditional_power`` of column ``z`` as ``out``.
+
+    The argument of the normal tail is stored as a column first: the tail's
+    polynomial reads its argument many times, and a stored column keeps the
+    optimiser from inlining the whole argument into every read.
+    """
+    r = F.col("w_ratio")
+    arg = F.col(z) * r + F.col(z) / r - F.col("cst2") / F.col("w2")
+    return df.withColumn("_cp_arg", arg).withColumn(out, normal_cdf(F.col("_cp_arg"))).drop("_cp_arg")
+
+
+def with_signed_z(df: DataFrame, t: str, p: str, out: str) -> DataFrame:
+    """Add ``signed_z(t, p)`` as ``out``, storing the clamped half p-value as a column first."""
+    half = F.greatest(F.col(p) / 2.0, F.lit(1e-300))
+    z = -normal_quantile(F.col("_half_p"))
+    signed = F.when(F.col(t).isNotNull() & F.col(p).isNotNull(), F.when(F.col(t) < 0, -z).otherwise(z))
+    return df.withColumn("_half_p", half).withColumn(out, signed).drop("_half_p")
+
+
 def classify_zone(cp: Column, t: Column, efficacy_rule: str = "reference") -> Column:
     """Decision zone by the first matching rule; a null conditional power is FUTILE."""
     above = t > F.col("cst1")
@@ -91,13 +111,8 @@ def interim_decision(inference: DataFrame, designs: DataFrame, efficacy_rule: st
     """Interim analysis of every study with a fitted stage 1."""
     stage1 = stage_rows(inference, 1, "t1", "p1", p_column)
     rows = stage_weights(designs_for(stage1, designs, design))
-    rows = rows.withColumn("z1", signed_z(F.col("t1"), F.col("p1")))
-    rows = rows.withColumns(
-        {
-            "cond_power": conditional_power(F.col("z1")),
-            "z_beta": upper_quantile(F.col("beta")),
-        }
-    )
+    rows = with_signed_z(rows, "t1", "p1", "z1")
+    rows = with_conditional_power(rows, "z1").withColumn("z_beta", upper_quantile(F.col("beta")))
     rows = rows.withColumn("zone", classify_zone(F.col("cond_power"), F.col("t1"), efficacy_rule))
     rows = reestimate_size(rows.withColumns(zone_flags(F.col("zone"))))
     return rows.select(
@@ -120,9 +135,8 @@ def final_decision(interim: DataFrame, inference: DataFrame, designs: DataFrame,
         "study_id", F.col("w1").alias("pw1"), F.col("w2").alias("pw2"), "cst2"
     )
     rows = merged.join(weights, "study_id", "left")
-    rows = rows.withColumns(
+    rows = with_signed_z(rows, "t2", "p2", "z2").withColumns(
         {
-            "z2": signed_z(F.col("t2"), F.col("p2")),
             "w1": F.coalesce(F.col("w1"), F.col("pw1")),
             "w2": F.coalesce(F.col("w2"), F.col("pw2")),
         }
