@@ -405,3 +405,21 @@ def fit_mmrm(spark: SparkSession, root: str) -> DataFrame:
     chg = panel.change_from_baseline(_clean(spark, root))
     targets = designs_for(chg.select("study_id").distinct(), _designs(spark, root))
     return mmrm.fit_mmrm(chg, targets)
+
+
+# -- checks and rates of our own ------------------------------------------------
+
+def stage_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return decisions.stage_consistency(_stages(spark, root).estimates)
+
+
+def sweep_completeness(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import timings
+
+    return timings.sweep_completeness(_latest(spark, root))
+
+
+def run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    from stagewise.plans import runs
+
+    return runs.run_throughput(runs.clean_run_log(read_table(spark, root, "run_log")))

@@ -229,3 +229,25 @@ def sponsor_success(decisions: DataFrame, designs: DataFrame) -> DataFrame:
         (F.sum("success") / F.count(F.lit(1))).alias("success_rate"),
         F.avg("total_n_final").alias("total_n_final_avg"),
     )
+
+
+def stage_consistency(estimates: DataFrame) -> DataFrame:
+    """Do the two stages of a study estimate the same treatment effect?
+
+    For every study with a usable target-visit estimate in both stages:
+    the difference stage 1 minus stage 2, its standard error from the two
+    independent stages, the z statistic and its two-sided normal p-value.
+    A small p-value warns that combining the stages mixes two effects.
+    """
+    def stage(n: int) -> DataFrame:
+        return estimates.filter((F.col("stage") == n) & (F.col("status") == 0)).select(
+            "study_id", F.col("estimate").alias(f"estimate{n}"), F.col("se").alias(f"se{n}")
+        )
+
+    rows = stage(1).join(stage(2), "study_id")
+    se = F.sqrt(F.col("se1") * F.col("se1") + F.col("se2") * F.col("se2"))
+    rows = rows.withColumns({"difference": F.col("estimate1") - F.col("estimate2"), "se_difference": se})
+    rows = rows.withColumn("z", F.try_divide(F.col("difference"), F.col("se_difference")))
+    rows = rows.withColumn("_neg_abs_z", -F.abs(F.col("z")))
+    rows = rows.withColumn("p_value", 2.0 * normal_cdf(F.col("_neg_abs_z")))
+    return rows.select("study_id", "estimate1", "se1", "estimate2", "se2", "difference", "se_difference", "z", "p_value")

@@ -66,3 +66,23 @@ def run_elapsed_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     return ok.groupBy("env", "size").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "env", "size", "n", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms")
     )
+
+
+def run_throughput(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Problems solved per second of each environment and size, over successful runs.
+
+    ``per_second`` pools the runs (total problems over total seconds), so a
+    few very short runs cannot inflate it; ``median_per_second`` is the
+    approximate median of the per-run rates.  Runs reporting 0 ms carry no
+    time and are left out.
+    """
+    ok = clean.filter((F.col("state") == "completed") & (F.col("elapsed_ms") > 0))
+    rate = F.col("size") / (F.col("elapsed_ms") / 1000.0)
+    agg = ok.groupBy("env", "size").agg(
+        F.count(F.lit(1)).alias("runs"),
+        (F.sum("elapsed_ms") / 1000.0).alias("total_seconds"),
+        F.percentile_approx(rate, 0.5, accuracy).alias("median_per_second"),
+    )
+    return agg.select("env", "size", "runs", "total_seconds",
+                      (F.col("size") * F.col("runs") / F.col("total_seconds")).alias("per_second"),
+                      "median_per_second")

@@ -149,3 +149,30 @@ def timings_report_text(latest: DataFrame) -> DataFrame:
     return latest.select(
         "suite_id", "env", "size", two_decimals(F.col("seconds"), "Failed", zero_is_failure=True).alias("shown")
     )
+
+
+# The full sweep grid: the five problem sizes run in each of the three environments.
+GRID_SIZES = (1, 10, 100, 1000, 10000)
+GRID_ENVS = 3
+
+
+def sweep_completeness(latest: DataFrame) -> DataFrame:
+    """Per sweep: what its last save covers against the full grid, and whether it stopped early.
+
+    One aggregation over the latest saves (a bounded number of rows per
+    sweep).  ``missing_sizes`` lists the grid sizes the save lacks in order;
+    ``failed`` counts cells of the save whose time is null.
+    """
+    per_sweep = latest.groupBy("suite_id").agg(
+        F.countDistinct("env").cast("int").alias("envs"),
+        F.array_sort(F.collect_set("size")).alias("sizes"),
+        F.count(F.lit(1)).alias("cells"),
+        F.count(F.when(F.col("seconds").isNull(), 1)).alias("failed"),
+    )
+    grid = F.array(*[F.lit(s).cast("bigint") for s in GRID_SIZES])
+    missing = F.array_except(grid, F.col("sizes"))
+    return per_sweep.select(
+        "suite_id", "envs", F.size("sizes").alias("sizes_done"), F.array_max("sizes").alias("largest_size"),
+        "cells", "failed", missing.alias("missing_sizes"),
+        ((F.size(missing) == 0) & (F.col("envs") >= GRID_ENVS)).alias("complete"),
+    )
