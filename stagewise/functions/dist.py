@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -107,10 +107,26 @@ def normal_quantile_float(p: float) -> float:
 
 def normal_quantile(p: Column) -> Column:
     """Phi^-1(p) as a column expression; null outside (0, 1)."""
+    return _quantile_from(p, F.sqrt(-F.log(F.least(p, 1.0 - p))))
+
+
+def with_normal_quantile(df: DataFrame, p: str, out: str) -> DataFrame:
+    """Add ``normal_quantile`` of column ``p`` as ``out``.
+
+    The tail variable sqrt(-log(min(p, 1 - p))) enters every term of the
+    tail polynomials; stored as a column first, it is computed once and the
+    generated code stays small.
+    """
+    r = F.sqrt(-F.log(F.least(F.col(p), 1.0 - F.col(p))))
+    return (df.withColumn("_quantile_r", r)
+            .withColumn(out, _quantile_from(F.col(p), F.col("_quantile_r")))
+            .drop("_quantile_r"))
+
+
+def _quantile_from(p: Column, r: Column) -> Column:
     q = p - 0.5
     rc = 0.180625 - q * q
     central = q * _horner(rc, PPND_A) / _horner(rc, PPND_B)
-    r = F.sqrt(-F.log(F.least(p, 1.0 - p)))
     mid = _horner(r - 1.6, PPND_C) / _horner(r - 1.6, PPND_D)
     far = _horner(r - 5.0, PPND_E) / _horner(r - 5.0, PPND_F)
     tail = F.when(r <= 5.0, mid).otherwise(far)

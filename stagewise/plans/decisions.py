@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.design import DEFAULT_DESIGN, Design, designs_for
-from stagewise.functions.dist import normal_cdf, normal_quantile, normal_sf, upper_quantile
+from stagewise.functions.dist import normal_cdf, normal_sf, upper_quantile, with_normal_quantile
 
 ZONES = ("FUTILE", "UNFAVO", "PROMIS", "FAVORA", "EFFICA")
 FLAGS = {"FUTILE": "fut_flag", "UNFAVO": "unf_flag", "PROMIS": "prm_flag", "FAVORA": "fav_flag", "EFFICA": "eff_flag"}
@@ -63,9 +63,10 @@ def with_conditional_power(df: DataFrame, z: str, out: str = "cond_power") -> Da
 def with_signed_z(df: DataFrame, t: str, p: str, out: str) -> DataFrame:
     """Add ``signed_z(t, p)`` as ``out``, storing the clamped half p-value as a column first."""
     half = F.greatest(F.col(p) / 2.0, F.lit(1e-300))
-    z = -normal_quantile(F.col("_half_p"))
+    rows = with_normal_quantile(df.withColumn("_half_p", half), "_half_p", "_quantile")
+    z = -F.col("_quantile")
     signed = F.when(F.col(t).isNotNull() & F.col(p).isNotNull(), F.when(F.col(t) < 0, -z).otherwise(z))
-    return df.withColumn("_half_p", half).withColumn(out, signed).drop("_half_p")
+    return rows.withColumn(out, signed).drop("_half_p", "_quantile")
 
 
 def classify_zone(cp: Column, t: Column, efficacy_rule: str = "reference") -> Column:
@@ -112,7 +113,8 @@ def interim_decision(inference: DataFrame, designs: DataFrame, efficacy_rule: st
     stage1 = stage_rows(inference, 1, "t1", "p1", p_column)
     rows = stage_weights(designs_for(stage1, designs, design))
     rows = with_signed_z(rows, "t1", "p1", "z1")
-    rows = with_conditional_power(rows, "z1").withColumn("z_beta", upper_quantile(F.col("beta")))
+    rows = with_normal_quantile(with_conditional_power(rows, "z1"), "beta", "_quantile_beta")
+    rows = rows.withColumn("z_beta", -F.col("_quantile_beta")).drop("_quantile_beta")
     rows = rows.withColumn("zone", classify_zone(F.col("cond_power"), F.col("t1"), efficacy_rule))
     rows = reestimate_size(rows.withColumns(zone_flags(F.col("zone"))))
     return rows.select(
