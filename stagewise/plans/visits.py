@@ -36,9 +36,13 @@ def scheduled(col: Column | None = None) -> Column:
 
 
 def out_of_schedule(col: Column | None = None) -> Column:
-    """True for stray visit numbers (0, 11, 99, ...) and for a missing one."""
+    """True for stray visit numbers (0, 11, 99, ...) and for a missing one.
+
+    Written as plain comparisons joined by OR so that the Parquet scan can
+    take it as a pushed filter.
+    """
     col = F.col("t") if col is None else col
-    return F.coalesce(~scheduled(col), F.lit(True))
+    return col.isNull() | (col < FIRST_VISIT) | (col > LAST_VISIT)
 
 
 def clean_source(col: Column) -> Column:
