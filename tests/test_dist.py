@@ -62,3 +62,20 @@ def test_pandas_udfs_handle_nulls(spark):
     out = df.select(dist.t_two_sided_p(F.col("t"), F.col("df")).alias("p")).collect()
     assert out[0].p == pytest.approx(0.073388, abs=1e-6)
     assert out[1].p is None and out[2].p is None
+
+
+def test_stored_argument_helpers_equal_the_column_functions(spark):
+    from pyspark.sql import functions as F
+
+    from stagewise.functions.dist import normal_quantile, signed_z, with_normal_quantile
+    from stagewise.plans.decisions import conditional_power, with_conditional_power, with_signed_z
+
+    rows = [(2.5, 0.012, 0.7, 0.7, 1.0, 1.96), (-1.0, 0.3, 0.6, 0.8, 0.75, 1.96), (None, 0.5, 0.7, 0.7, 1.0, 1.96),
+            (3.0, None, 0.7, 0.7, 1.0, 1.96), (9.0, 0.0, 0.7, 0.7, 1.0, 1.96), (0.0, 1.0, 0.7, 0.7, 1.0, 1.96),
+            (40.0, 1e-320, 0.7, 0.7, 1.0, 1.96)]
+    df = spark.createDataFrame(rows, "t double, p double, w1 double, w2 double, w_ratio double, cst2 double")
+    plain = df.select("*", signed_z(F.col("t"), F.col("p")).alias("z"), normal_quantile(F.col("p")).alias("q"))
+    plain = plain.withColumn("cp", conditional_power(F.col("z"))).select("z", "q", "cp").collect()
+    stored = with_normal_quantile(with_signed_z(df, "t", "p", "z"), "p", "q")
+    stored = with_conditional_power(stored, "z", "cp").select("z", "q", "cp").collect()
+    assert [tuple(r) for r in stored] == [tuple(r) for r in plain]
