@@ -98,8 +98,8 @@ def reading_plan(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: flo
             .select(F.col("source").alias("_source"),
                     F.coalesce("inner", F.shiftleft(F.col("slice"), width) - 1).alias("cut")))
     return stored(plan.join(cuts, plan["source"].eqNullSafe(cuts["_source"]), "left")
-                  .select("source", "tokens", "weight", "passes", "whole", F.coalesce("cut", F.lit(-1)).alias("cut")),
-                  "mixing-plan")
+                  .select("source", "tokens", "weight", "passes", "whole", F.coalesce("cut", F.lit(2**_TOP - 1)).alias("cut")),
+                  "mixing-plan")  # without a cut, the rest of the budget is one more whole block
 
 
 def _blocks(docs: DataFrame, plan: DataFrame) -> DataFrame:
