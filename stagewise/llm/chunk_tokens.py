@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 
 #: Texts whose words are held in memory at once.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 250
 
 _MARKS = ".,;:!?$%&*#|()-"
 
@@ -97,3 +97,4 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             yield batch.slice(start, TEXTS_AT_ONCE)
+    pa.default_memory_pool().release_unused()  # the worker lives on, and later stages need the memory
