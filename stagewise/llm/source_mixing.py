@@ -11,6 +11,8 @@ A document counts its words and one end mark.  A null source is a source of its
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from stagewise.llm.store import stored
 
 MAX_REPEATS = 1.5
 SEED = 20
-POINTS, PASSES = 32, 6
+POINTS, PASSES = 16, 7
 #: Slices of a permuted source whose tokens are summed before the budget's end is looked for in one of them.
 SLICES = 4096
 
@@ -48,18 +50,17 @@ def fit_exponent(sources: DataFrame, entropy: float | None = None, max_repeats:
     if not total:
         return 1.0
     shares = sources.select((F.col("tokens") / F.lit(total)).alias("share"))
+    count, spread = shares.agg(F.count("*"), F.max("share") / F.min("share")).first()
     low, high = 0.0, 1.0
     for _ in range(PASSES):
         tried = [low + (high - low) * i / POINTS for i in range(POINTS + 1)]
-        power = F.pow("share", F.col("exponent"))
-        sums = (shares.select("share", F.explode(F.array(*map(F.lit, tried))).alias("exponent"))
-                .groupBy("exponent")
-                .agg(F.sum(power).alias("total"), F.sum(power * F.ln("share")).alias("logs"), F.count("*").alias("n"),
-                     (F.max("share") / F.min("share")).alias("spread")))
-        have = F.when(F.col("n") == 1, 1.0).otherwise(
-            (F.ln("total") - F.col("exponent") * F.col("logs") / F.col("total")) / F.ln(F.greatest("n", F.lit(2))))
-        enough = have >= entropy if entropy is not None else F.pow("spread", 1 - F.col("exponent")) > max_repeats
-        flat = sums.where(enough).agg(F.max("exponent")).first()[0]  # still at least as flat as asked for
+        row = shares.agg(*[F.sum(F.pow("share", F.lit(e))) for e in tried],
+                         *[F.sum(F.pow("share", F.lit(e)) * F.ln("share")) for e in tried]).first()
+        flat = None  # the largest exponent that is still at least as flat as asked for
+        for exponent, power, logs in zip(tried, row[:POINTS + 1], row[POINTS + 1:], strict=True):
+            have = 1.0 if count == 1 else (math.log(power) - exponent * logs / power) / math.log(count)
+            if have >= entropy if entropy is not None else spread ** (1 - exponent) > max_repeats:
+                flat = exponent
         low = low if flat is None else flat
         high = min(high, low + (high - low) / POINTS if flat is None else low + (tried[1] - tried[0]))
     return high if max_repeats is not None else low
