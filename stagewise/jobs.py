@@ -17,8 +17,9 @@ from stagewise.catalog import read_table, table_path
 from stagewise.design import designs_for
 from stagewise.design import resolve_designs as _resolve_designs
 from stagewise.plans import analysis, decisions, models, panel, visits
-from stagewise.session import job_dir, prepare
+from stagewise.session import output_dir, prepare
 from stagewise.sources.tables import export_results as write_exports
+from stagewise.sources.tables import save_parquet
 
 # Cut-off of the nightly-load and as-of examples: the start of 2025.
 CUTOFF = dt.datetime(2025, 1, 1)
@@ -40,11 +41,16 @@ def _stages(spark: SparkSession, root: str) -> analysis.StageAnalysis:
 # -- visit feed ---------------------------------------------------------------
 
 def clean_visits(spark: SparkSession, root: str) -> DataFrame:
-    return _clean(spark, root)
+    """The clean visit table, written beside a table of the rows with stray visit numbers."""
+    out = output_dir(spark, "clean_visits", root)
+    save_parquet(visits.quarantine_rows(read_table(spark, root, "visits")), f"{out}/quarantine")
+    return save_parquet(_clean(spark, root), f"{out}/clean_visits", spark)
 
 
 def quarantine_visits(spark: SparkSession, root: str) -> DataFrame:
-    return visits.quarantine_visits(read_table(spark, root, "visits"))
+    """Stray visit numbers by subject, written for data management."""
+    counts = visits.quarantine_visits(read_table(spark, root, "visits"))
+    return save_parquet(counts, f"{output_dir(spark, 'quarantine_visits', root)}/quarantine", spark)
 
 
 def visits_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -162,13 +168,13 @@ def operating_characteristics(spark: SparkSession, root: str) -> DataFrame:
 
 def analyze_two_stage(spark: SparkSession, root: str) -> DataFrame:
     decided, _ = analysis.run_two_stage(
-        spark, table_path(root, "visits"), table_path(root, "studies"), job_dir(spark, "analyze_two_stage")
+        spark, table_path(root, "visits"), table_path(root, "studies"), output_dir(spark, "analyze_two_stage", root)
     )
     return decided
 
 
 def export_results(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "export_results")
+    out = output_dir(spark, "export_results", root)
     decided, summary = analysis.run_two_stage(
         spark, table_path(root, "visits"), table_path(root, "studies"), f"{out}/run"
     )
@@ -242,7 +248,9 @@ def analyze_wide_studies(spark: SparkSession, root: str) -> DataFrame:
 def read_moment_files(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import moments
 
-    return moments.read_moment_files(read_table(spark, root, "moment_lines"))
+    lines = read_table(spark, root, "moment_lines")
+    save_parquet(moments.moment_file_rejects(lines), f"{output_dir(spark, 'read_moment_files', root)}/rejects")
+    return moments.read_moment_files(lines)
 
 
 def moment_file_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -272,9 +280,7 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_bench_results(spark: SparkSession, root: str) -> DataFrame:
-    from stagewise.sources.tables import save_parquet
-
-    return save_parquet(_latest(spark, root), f"{job_dir(spark, 'latest_bench_results')}/timings", spark)
+    return save_parquet(_latest(spark, root), f"{output_dir(spark, 'latest_bench_results', root)}/timings", spark)
 
 
 def fastest_slowest(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +317,7 @@ def timings_wide_csv(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import timings
 
     wide = timings.timings_wide(_latest(spark, root))
-    timings.write_timings_csv(wide, f"{job_dir(spark, 'timings_wide_csv')}/csv")
+    timings.write_timings_csv(wide, f"{output_dir(spark, 'timings_wide_csv', root)}/csv")
     return wide
 
 
@@ -319,7 +325,7 @@ def timings_json(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import timings
 
     docs = timings.timings_json(_latest(spark, root))
-    path = f"{job_dir(spark, 'timings_json')}/json"
+    path = f"{output_dir(spark, 'timings_json', root)}/json"
     timings.write_timings_json(docs, path)
     return spark.read.schema(docs.schema).json(path)
 
@@ -334,10 +340,8 @@ def timings_report_text(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_run_log(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import runs
-    from stagewise.sources.tables import save_parquet
-
     clean = runs.clean_run_log(read_table(spark, root, "run_log"))
-    return save_parquet(clean, f"{job_dir(spark, 'clean_run_log')}/runs", spark)
+    return save_parquet(clean, f"{output_dir(spark, 'clean_run_log', root)}/runs", spark)
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -363,27 +367,27 @@ def run_elapsed_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def stream_visit_feed(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.streaming import feeds
 
-    return feeds.stream_visit_feed(spark, table_path(root, "visits"), job_dir(spark, "stream_visit_feed"))
+    return feeds.stream_visit_feed(spark, table_path(root, "visits"), output_dir(spark, "stream_visit_feed", root))
 
 
 def stream_interim_readiness(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.streaming import feeds
 
     return feeds.stream_interim_readiness(
-        spark, table_path(root, "visits"), _designs(spark, root), job_dir(spark, "stream_interim_readiness")
+        spark, table_path(root, "visits"), _designs(spark, root), output_dir(spark, "stream_interim_readiness", root)
     )
 
 
 def stream_run_log(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.streaming import feeds
 
-    return feeds.stream_run_log(spark, table_path(root, "run_log"), job_dir(spark, "stream_run_log"))
+    return feeds.stream_run_log(spark, table_path(root, "run_log"), output_dir(spark, "stream_run_log", root))
 
 
 def stream_bench_results(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.streaming import feeds
 
-    return feeds.stream_bench_results(spark, table_path(root, "bench_timings"), job_dir(spark, "stream_bench_results"))
+    return feeds.stream_bench_results(spark, table_path(root, "bench_timings"), output_dir(spark, "stream_bench_results", root))
 
 
 def merge_visit_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -392,19 +396,44 @@ def merge_visit_batches(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "visits")
     first = raw.filter(F.col("recorded_at") < F.lit(CUTOFF).cast("timestamp_ntz"))
     second = raw.filter(F.col("recorded_at") >= F.lit(CUTOFF).cast("timestamp_ntz"))
-    table = f"{job_dir(spark, 'merge_visit_batches')}/clean_visits"
+    table = f"{output_dir(spark, 'merge_visit_batches', root)}/clean_visits"
     loads.build_table(spark, first, table)
     loads.merge_batch(spark, second, table)
     loads.merge_batch(spark, second, table)
     return loads.read_clean(spark, table)
 
 
+def _panel(spark: SparkSession, root: str) -> DataFrame:
+    return panel.change_from_baseline(_clean(spark, root))
+
+
 def fit_mmrm(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import mmrm
 
-    chg = panel.change_from_baseline(_clean(spark, root))
-    targets = designs_for(chg.select("study_id").distinct(), _designs(spark, root))
-    return mmrm.fit_mmrm(chg, targets)
+    return mmrm.fit_mmrm(_panel(spark, root), _designs(spark, root))
+
+
+def mmrm_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Target-visit contrast on all subjects with small-sample inference."""
+    from stagewise.plans import mmrm
+
+    return mmrm.inference(mmrm.fit_contrasts(_panel(spark, root), _designs(spark, root))).drop("contrast")
+
+
+def cell_contrasts(spark: SparkSession, root: str) -> DataFrame:
+    """Contrasts that span several visits; their coefficients are written beside the estimates."""
+    from stagewise.plans import mmrm
+
+    cells = [(c.name, arm, t, float(value), float(c.divisor)) for c in mmrm.STANDARD_CONTRASTS for (arm, t), value in c.coefficients.items()]
+    out = output_dir(spark, "cell_contrasts", root)
+    save_parquet(spark.createDataFrame(cells, "contrast string, arm int, t int, coefficient double, divisor double"), f"{out}/coefficients")
+    fitted = mmrm.fit_contrasts(_panel(spark, root), _designs(spark, root), mmrm.STANDARD_CONTRASTS)
+    return save_parquet(mmrm.inference(fitted), f"{out}/estimates", spark)
+
+
+def zone_power_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of studies in each interim zone by planned stage-2 size."""
+    return decisions.zone_power_curve(interim_decision(spark, root))
 
 
 # -- checks and rates of our own ------------------------------------------------

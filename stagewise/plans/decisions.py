@@ -33,19 +33,19 @@ OVERALL = "Overall"
 
 
 def stage_weights(df: DataFrame) -> DataFrame:
-    """w1 = sqrt(N1/N), w2 = sqrt(N2/N), w_ratio = w1/w2, always from planned sizes."""
+    """w1 = sqrt(N1/N), w2 = sqrt(N2/N), w_ratio = w1/w2, always from planned sizes; null where a size of 0 leaves no ratio."""
     return df.withColumns(
         {
-            "w1": F.sqrt(F.col("total_n1") / F.col("total_n")),
-            "w2": F.sqrt(F.col("total_n2") / F.col("total_n")),
+            "w1": F.sqrt(F.try_divide("total_n1", "total_n")),
+            "w2": F.sqrt(F.try_divide("total_n2", "total_n")),
         }
-    ).withColumn("w_ratio", F.col("w1") / F.col("w2"))
+    ).withColumn("w_ratio", F.try_divide("w1", "w2"))
 
 
 def conditional_power(z: Column) -> Column:
     """1 - Phi(cst2/w2 - z*r - z/r) with r = w_ratio; null when z is null."""
     r = F.col("w_ratio")
-    return normal_sf(F.col("cst2") / F.col("w2") - z * r - z / r)
+    return normal_sf(F.try_divide("cst2", "w2") - z * r - F.try_divide(z, r))
 
 
 def with_conditional_power(df: DataFrame, z: str, out: str = "cond_power") -> DataFrame:
@@ -56,7 +56,7 @@ def with_conditional_power(df: DataFrame, z: str, out: str = "cond_power") -> Da
     optimiser from inlining the whole argument into every read.
     """
     r = F.col("w_ratio")
-    arg = F.col(z) * r + F.col(z) / r - F.col("cst2") / F.col("w2")
+    arg = F.col(z) * r + F.try_divide(F.col(z), r) - F.try_divide("cst2", "w2")
     return df.withColumn("_cp_arg", arg).withColumn(out, normal_cdf(F.col("_cp_arg"))).drop("_cp_arg")
 
 
@@ -179,7 +179,7 @@ def zone_boundaries(designs: DataFrame) -> DataFrame:
     r = F.col("w_ratio")
 
     def boundary(cut: str) -> Column:
-        return (F.col("cst2") / F.col("w2") - upper_quantile(F.col(cut))) / (r + 1.0 / r)
+        return F.try_divide(F.try_divide("cst2", "w2") - upper_quantile(F.col(cut)), r + F.try_divide(F.lit(1.0), r))
 
     return rows.select(
         "study_id",
@@ -253,3 +253,12 @@ def stage_consistency(estimates: DataFrame) -> DataFrame:
     rows = rows.withColumn("_neg_abs_z", -F.abs(F.col("z")))
     rows = rows.withColumn("p_value", 2.0 * normal_cdf(F.col("_neg_abs_z")))
     return rows.select("study_id", "estimate1", "se1", "estimate2", "se2", "difference", "se_difference", "z", "p_value")
+
+
+def zone_power_curve(interim: DataFrame) -> DataFrame:
+    """Studies and their share per zone for every planned stage-2 size per arm; a zone without studies has a row too."""
+    counts = interim.groupBy((F.col("total_n2") / 2).cast("bigint").alias("planned_n2")).agg(
+        F.count(F.lit(1)).alias("all"), *[F.count(F.when(F.col("zone") == zone, 1)).alias(zone) for zone in ZONES])
+    zones = F.array(*[F.struct(F.lit(zone).alias("zone"), F.col(zone).alias("studies")) for zone in ZONES])
+    return counts.select("planned_n2", "all", F.inline(zones)).select(
+        "planned_n2", "zone", "studies", (F.col("studies") / F.col("all")).alias("share"))

@@ -27,6 +27,9 @@ from stagewise.plans.panel import MODELLED_VISITS, N_MODELLED
 STAGE = ["study_id", "stage"]
 FIRST, LAST = MODELLED_VISITS[0], MODELLED_VISITS[-1]
 
+#: Squared changes between visits, as a share of all squared errors, below which rho counts as 1 (or sums, as -1).
+EDGE = 1e-8
+
 
 def div(a: Column, b: Column) -> Column:
     """Null instead of an error (ANSI mode) or NaN when dividing by zero."""
@@ -112,11 +115,13 @@ def fit_from_cells(cells: DataFrame, stages: DataFrame) -> DataFrame:
     fits = with_rho(fits)
     r = F.col("rho_raw")
     quad = F.col("A") - 2.0 * r * F.col("B") + r * r * F.col("C")
+    # Errors that never change, or only flip their sign, have no maximum inside (-1, 1).
+    at_edge = F.least(F.col("A") - 2.0 * F.col("B") + F.col("C"), F.col("A") + 2.0 * F.col("B") + F.col("C")) <= EDGE * F.col("A")
     sigma2 = div(quad, (1.0 - r * r) * nu * T)
     failed = (
         (F.col("n0") < 1) | (F.col("n1") < 1) | (nu < 1)
         | F.col("A").isNull() | (F.col("A") <= 0)
-        | r.isNull() | (F.abs(r) >= 1.0)
+        | r.isNull() | (F.abs(r) >= 1.0) | at_edge
     )
     failed = F.coalesce(failed, F.lit(True)) | F.coalesce(sigma2 <= 0, F.lit(True))
     fits = fits.select(

@@ -93,18 +93,24 @@ _CHOL_SCHEMA = T.StructType([T.StructField("profile_id", T.LongType()), T.Struct
                              T.StructField("l", T.DoubleType())])
 
 
-def _definiteness(pdf: pd.DataFrame) -> pd.DataFrame:
+def _factor(pdf: pd.DataFrame) -> np.ndarray | None:
+    """Lower triangular factor of a file's covariance; None if it has none, which also rejects the file."""
     m = _matrix(pdf)
-    ok = np.isfinite(m).all() and np.linalg.eigvalsh(m).min() > 0
-    if ok:
+    try:
+        return np.linalg.cholesky(m) if np.isfinite(m).all() else None
+    except np.linalg.LinAlgError:
+        return None
+
+
+def _definiteness(pdf: pd.DataFrame) -> pd.DataFrame:
+    if _factor(pdf) is not None:
         return pd.DataFrame(columns=["profile_id", "arm", "reason"])
     return pd.DataFrame({"profile_id": [pdf["profile_id"].iloc[0]], "arm": [pdf["arm"].iloc[0]],
                          "reason": ["not_positive_definite"]})
 
 
 def _cholesky(pdf: pd.DataFrame) -> pd.DataFrame:
-    m = _matrix(pdf)
-    low = np.linalg.cholesky(m)
+    low = _factor(pdf)
     ii, jj = np.tril_indices(N_VARS)
     return pd.DataFrame({"profile_id": pdf["profile_id"].iloc[0], "arm": pdf["arm"].iloc[0],
                          "i": ii + 1, "j": jj + 1, "l": low[ii, jj]})
@@ -167,7 +173,8 @@ def profile_moments(wide: DataFrame, by: list[str], cols: list[str]) -> DataFram
     for i, ci in enumerate(cols, 1):
         for j, cj in enumerate(cols, 1):
             if j >= i:
-                aggs.append(F.corr(ci, cj).alias(f"corr_{i}_{j}"))
+                spread = F.sqrt(F.regr_sxx(ci, cj) * F.regr_syy(ci, cj))  # 0 for a constant column, which has no correlation
+                aggs.append(F.try_divide(F.regr_sxy(ci, cj), spread).alias(f"corr_{i}_{j}"))
     stats = rows.groupBy(*by).agg(*aggs)
 
     def clean(c):

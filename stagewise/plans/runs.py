@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.functions.text import normalise_env
+from stagewise.plans.visits import micros_between
 
 STATES = ("completed", "failed", "running", "timeout")
 RUN_COLUMNS = ["run_id", "suite_id", "env", "size", "state", "started_at", "ended_at", "elapsed_ms",
@@ -36,14 +37,16 @@ def clean_run_log(runs: DataFrame) -> DataFrame:
 
 def run_durations(clean: DataFrame) -> DataFrame:
     """Wall-clock milliseconds of finished runs next to the reported time, with run stamps."""
-    wall = F.timestamp_diff("MILLISECOND", F.col("started_at"), F.col("ended_at"))
+    wall = (micros_between(F.col("started_at"), F.col("ended_at")) / 1000).cast("bigint")
+    text = F.col("started_at").cast("string")  # unlike date_format, it shows a time without a zone as it is
+    second, fraction = F.substring(text, 1, 19), F.rpad(F.substring(text, 21, 6), 6, "0")
     rows = clean.filter(F.col("ended_at").isNotNull()).withColumn("wall_ms", wall)
     disagrees = F.col("elapsed_ms").isNull() | (F.abs(F.col("elapsed_ms") - F.col("wall_ms")) > 1000)
     return rows.select(
         "run_id", "env", "size", "state", "wall_ms",
         F.col("elapsed_ms").alias("reported_ms"),
-        F.date_format("started_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("started_iso"),
-        F.date_format("started_at", "yyyyMMdd_HHmmss").alias("stamp"),
+        F.concat(F.translate(second, " ", "T"), F.lit("."), fraction).alias("started_iso"),
+        F.translate(second, " -:", "_").alias("stamp"),
         disagrees.alias("disagrees"),
     )
 

@@ -45,6 +45,11 @@ def out_of_schedule(col: Column | None = None) -> Column:
     return col.isNull() | (col < FIRST_VISIT) | (col > LAST_VISIT)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one time without a zone to another, whatever the session's time zone."""
+    return ((end - start).cast("interval second").cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+
+
 def clean_source(col: Column) -> Column:
     return F.lower(strip_space(col))
 
@@ -155,7 +160,7 @@ def visit_corrections_audit(visits: DataFrame) -> DataFrame:
 
 def late_visit_report(visits: DataFrame, late_days: int = 30) -> DataFrame:
     """Per study: raw rows, rows recorded more than ``late_days`` after measurement, worst delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("measured_at"), F.col("recorded_at"))
+    delay = micros_between(F.col("measured_at"), F.col("recorded_at"))
     return (
         visits.select("study_id", "measured_at", "recorded_at", delay.alias("delay"))
         .groupBy("study_id")
@@ -195,15 +200,14 @@ def visit_completeness(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_subjects(visits: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct (stage, subject) count per study from a mergeable HLL sketch.
+def approx_distinct_subjects(visits: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Approximate distinct (stage, subject) count per study from a mergeable theta sketch.
 
-    The sketch is exact while it still holds a list of coupons (small
-    studies) and has a relative standard error of about 0.8% at
-    ``lg_config_k = 14``.  Sketches combine map-side, so a study holding a
+    The sketch keeps up to 2^14 hashes, so it is exact for studies with
+    fewer subjects; beyond that its relative standard error is about 0.8%.  Sketches combine map-side, so a study holding a
     third of the feed costs no more than any other.
     """
     key = F.xxhash64(F.col("stage"), F.col("subject_id"))
     return visits.groupBy("study_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias("subjects_estimate")
+        F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_entries)).cast("double").alias("subjects_estimate")
     )

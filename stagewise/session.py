@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder of the job ``name`` over the tables in ``root``, the same in every run.
+
+    A rerun replaces its tables there, and a stream goes on from its checkpoint;
+    runs over other tables have folders of their own.
+    """
+    return f"{shared_dir(spark)}/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the shared folder."""
     import uuid
