@@ -21,11 +21,11 @@ WIDE_ENVS = {"mem_grid": "MEM_GRID", "batch_server": "BATCH_SERVER", "batch_loca
 
 def latest_bench_results(timings: DataFrame) -> DataFrame:
     """Rows of each sweep's latest save; env trimmed and upper-cased; sizes in that save."""
-    latest = timings.groupBy("suite_id").agg(F.max("saved_at").alias("saved_at"))
-    rows = timings.join(latest, ["suite_id", "saved_at"], "left_semi")
-    sizes = rows.groupBy("suite_id").agg(F.countDistinct("size").cast("int").alias("sizes_done"))
-    return rows.join(sizes, "suite_id").select(
-        "suite_id", F.upper(F.trim(F.col("env"))).alias("env"), "size", "seconds", "saved_at", "sizes_done"
+    sweep = Window.partitionBy("suite_id")
+    rows = timings.withColumn("last_save", F.max("saved_at").over(sweep)).filter("saved_at = last_save")
+    return rows.select(
+        "suite_id", F.upper(F.trim(F.col("env"))).alias("env"), "size", "seconds", "saved_at",
+        F.size(F.collect_set("size").over(sweep)).alias("sizes_done"),
     )
 
 
