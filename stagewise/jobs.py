@@ -271,6 +271,18 @@ def moment_cholesky(spark: SparkSession, root: str) -> DataFrame:
     return moments.moment_cholesky(read_table(spark, root, "moment_lines"))
 
 
+def apply_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the wide extracts, moved to the means and covariance that the study's profile plans for each arm."""
+    from stagewise.plans import moments, wide
+
+    lines = read_table(spark, root, "moment_lines")
+    factors = moments.moment_factors(moments.moment_cholesky(lines), moments.moment_cov(moments.read_moment_files(lines)))
+    profiles = read_table(spark, root, "studies").select("study_id", "profile_id")
+    extracts = wide.distinct_extracts(read_table(spark, root, "wide_scores")).drop("extracted_at")
+    scores = moments.uncorrelated(extracts, ["study_id", "stage", "arm"], wide.SCORE_COLUMNS)
+    return moments.apply_moments(scores.join(profiles, "study_id", "left"), factors, wide.SCORE_COLUMNS)
+
+
 # -- benchmark timings --------------------------------------------------------------
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,23 +146,57 @@ def moment_factors(cholesky: DataFrame, cov: DataFrame) -> DataFrame:
     return cells.select(*FILE, factor.alias("factor")).join(means, FILE)
 
 
+def _whitening(products: np.ndarray, rows: int) -> np.ndarray:
+    """Symmetric matrix that gives centred scores with these summed ``products`` unit covariance."""
+    low = np.zeros((N_VARS, N_VARS))
+    low[np.tril_indices(N_VARS)] = products
+    values, vectors = np.linalg.eigh(low + np.tril(low, -1).T)
+    spread = values > 1e-10 * max(values.max(), 1e-300)
+    scale = np.where(spread, np.sqrt(max(rows - 1, 0) / np.where(spread, values, 1.0)), 0.0)
+    return (vectors * scale) @ vectors.T
+
+
+def uncorrelated(scores: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
+    """``scores`` with the ten ``cols`` centred, uncorrelated and of variance 1 within each group ``by``.
+
+    Missing and infinite scores count as the group's mean.  The groups are only aggregated, so a
+    large one is spread over all tasks.  Where a group has no spread (a constant column, or no
+    more subjects than columns) the result has none either.
+    """
+    known = [F.when(F.abs(F.col(c)) < float("inf"), F.col(c)) for c in cols]
+    means = scores.groupBy(*by).agg(F.array(*[F.avg(c) for c in known]).alias("_mean"))
+    gaps = [F.coalesce(c - F.col("_mean")[k], F.lit(0.0)) for k, c in enumerate(known)]
+    centred = scores.join(means, by).withColumn("_gap", F.array(*gaps)).drop("_mean", *cols)
+    products = [F.sum(F.col("_gap")[i] * F.col("_gap")[j]) for i, j in zip(*np.tril_indices(N_VARS), strict=True)]
+
+    @F.pandas_udf("array<array<double>>")
+    def whitening(sums: pd.Series, rows: pd.Series) -> pd.Series:
+        return pd.Series([_whitening(s, n).tolist() for s, n in zip(sums, rows, strict=True)])
+
+    turns = (centred.groupBy(*by).agg(F.array(*products).alias("_sums"), F.count("*").alias("_rows"))
+             .select(*by, whitening("_sums", "_rows").alias("_turn")))
+    turned = [_dot(F.col("_turn")[k], F.col("_gap")).alias(c) for k, c in enumerate(cols)]
+    return centred.join(turns, by).select(*[c for c in scores.columns if c not in cols], *turned)
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
 def apply_moments(scores: DataFrame, factors: DataFrame, score_cols: list[str], out_prefix: str = "y") -> DataFrame:
     """Rescale standardised, uncorrelated scores per subject: y = mean + L z.
 
-    ``scores`` carries ``profile_id``, ``arm`` and the ten score columns;
-    ``factors`` is ``moment_factors``.  The product is a per-row array
-    expression in the JVM.
+    ``scores`` carries ``profile_id``, ``arm`` and the ten score columns; ``factors`` is
+    ``moment_factors``.  Subjects whose profile has no usable moment file stay, with
+    ``rescaled`` false and null scores.
     """
     z = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in score_cols])
-    rows = scores.withColumn("_z", z).join(factors, FILE)
-
-    def component(k):
-        row = F.col("factor")[k]
-        dot = F.aggregate(F.zip_with(row, F.col("_z"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        return (F.col("mean")[k] + dot).alias(f"{out_prefix}{k + 1}")
-
+    rows = scores.withColumn("_z", z).join(factors, FILE, "left")
     keep = [c for c in scores.columns if c not in score_cols]
-    return rows.select(*keep, *[component(k) for k in range(N_VARS)])
+    return rows.select(
+        *keep, F.col("factor").isNotNull().alias("rescaled"),
+        *[(F.col("mean")[k] + _dot(F.col("factor")[k], F.col("_z"))).alias(f"{out_prefix}{k + 1}") for k in range(N_VARS)],
+    )
 
 
 def profile_moments(wide: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
