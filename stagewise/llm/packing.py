@@ -126,10 +126,10 @@ def packed(parts: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ranked = table.withColumn("_rank", F.row_number().over(own) - 1).join(before, ["_task", "length"]).select(
         *parts.columns, (F.col("_rank") + F.col("_before")).alias("_rank"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pack, offset = plan.place(batch["length"].to_numpy(np.int64), batch["_rank"].to_numpy(np.int64))
-            yield batch.drop(columns="_rank").assign(sequence_id=pack, offset=offset)
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        pack, offset = plan.place(length.to_numpy(np.int64), rank.to_numpy(np.int64))
+        return pd.DataFrame({"sequence_id": pack, "offset": offset})
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema.fields)
-    return ranked.mapInPandas(run, f"{kinds}, sequence_id long, offset long")
+    return (ranked.withColumn("_place", place("length", "_rank"))
+            .select(*parts.columns, "_place.sequence_id", "_place.offset"))
