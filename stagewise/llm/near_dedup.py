@@ -129,26 +129,65 @@ def links_within(sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int,
     return found
 
 
+def _in_blocks(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """``crowd`` (id, component) dealt to small groups (key, part) in which all similar texts meet.
+
+    Of two similar sets, the larger one has a shingle among its rarest quarter, plus one, that
+    is also among the rarest seventh, plus one, of the smaller one.  So a bucket is a shingle,
+    with the texts that have it in the first range, and only those that have it in the second
+    one as well need to meet the others.  Passages that many texts share are rare in neither range.
+    A bucket that is still too large becomes a grid of blocks, one for each part of either side.
+    """
+
+    @F.pandas_udf("array<long>")
+    def unpacked(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda x: np.frombuffer(x, np.int64))
+
+    own = sets.join(crowd.select("id").distinct(), "id", "left_semi").withColumn("own", F.xxhash64("shingles"))
+    single = stored(own.dropDuplicates(["id", "own"]).select("id", "own", F.explode(unpacked("shingles")).alias("key")), "near-shingles")
+    ranked = (single.join(single.groupBy("key").agg(F.count("*").alias("texts")), "key")
+              .groupBy("id", "own").agg(F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("rarest")))
+    size, apart = F.size("rarest"), 100 - SIMILAR_PERCENT
+    range_of_small = F.floor(size * apart / (100 + SIMILAR_PERCENT)) + 1
+    met = stored(ranked.select("id", range_of_small.alias("few"), F.posexplode(
+                     F.slice("rarest", F.lit(1), (F.floor(size * apart / 100) + 1).cast("int"))).alias("at", "shingle"))
+                 .groupBy(F.col("shingle.key").alias("key"), "id").agg(F.max(F.col("at") < F.col("few")).alias("small"))
+                 .join(crowd.distinct(), "id"), "near-met")
+    mark = F.xxhash64("id", "small")
+    buckets = (met.groupBy("key")
+               .agg(F.count("*").alias("n"), F.count_if("small").alias("n_small"), F.bit_xor(mark).alias("ids"), F.min("id").alias("first"),
+                    F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("n_small > 0 and low < high").dropDuplicates(["n", "n_small", "ids", "first"]))
+    rows, columns = (F.ceil(F.col(n) / GROUP_TEXTS).cast("int") for n in ("n_small", "n"))
+    row, column = (F.pmod(F.xxhash64("id"), n).cast("int") for n in (rows, columns))
+    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda i: i * columns + column)
+    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda i: row * columns + i)
+    return met.join(buckets.select("key", "n", "n_small"), "key").select(
+        "key", "id", "component", F.explode(F.when(F.col("small"), F.array_union(down, across)).otherwise(down)).alias("part"))
+
+
 def _compared(members: DataFrame, docs: DataFrame, settled: bool) -> DataFrame:
     """Links (a, b) between the texts that share a bucket in ``members`` (key, id, component).
 
     Buckets of one component and repeated buckets are left out.  A bucket of more than
     ``GROUP_TEXTS`` texts is dealt out in parts.  If components are ``settled``, its texts
-    outside the largest component go to every part, so that each still meets all others; else
-    one text goes to every part, which joins what is like it.
+    outside the largest component go to every part, so that each still meets all others; if these
+    alone are more than ``GROUP_TEXTS``, rare shingles tell which texts have to meet.  Else one
+    text goes to every part, which joins what is like it.
     """
     hashed = members.withColumn("_hash", F.xxhash64("id"))
     buckets = (hashed.groupBy("key", "component")
                .agg(F.count("*").alias("n"), F.bit_xor("_hash").alias("ids"), F.min("id").alias("first"))
                .groupBy("key")
                .agg(F.sum("n").alias("n"), F.bit_xor("ids").alias("ids"), F.min("first").alias("first"),
-                    F.max_by("component", "n").alias("home"), F.count("*").alias("components"))
+                    F.max_by("component", "n").alias("home"), F.max("n").alias("at_home"), F.count("*").alias("components"))
                .where("components > 1").dropDuplicates(["n", "ids", "first"]))
     parts = F.ceil(F.col("n") / GROUP_TEXTS).cast("int")
     everywhere = (F.col("component") != F.col("home")) if settled else (F.col("id") == F.col("home"))
+    crowded = F.lit(settled) & (F.col("n") - F.col("at_home") > GROUP_TEXTS)
     dealt = stored(members.join(buckets, "key").select(
         "key", "id", "component",
-        F.explode(F.when(everywhere, F.sequence(F.lit(0), parts - 1))
+        F.explode(F.when(crowded, F.array(F.lit(-1))).when(everywhere, F.sequence(F.lit(0), parts - 1))
                   .otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("part")), "near-buckets")
     wanted = stored(dealt.select(F.col("id").alias("doc_id")).distinct(), "near-wanted")
 
@@ -158,6 +197,9 @@ def _compared(members: DataFrame, docs: DataFrame, settled: bool) -> DataFrame:
 
     sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
             .select(F.col("doc_id").alias("id"), packed(F.coalesce("text", F.lit(""))).alias("shingles")))
+    crowd = dealt.where("part < 0")
+    if settled and not crowd.isEmpty():
+        dealt = dealt.where("part >= 0").union(stored(_in_blocks(crowd.select("id", "component").distinct(), sets), "near-blocks"))
 
     def link(bucket: pd.DataFrame) -> pd.DataFrame:
         bucket = bucket[bucket["shingles"].map(len) > 0]

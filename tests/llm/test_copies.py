@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from stagewise.llm import golomb
+from stagewise.llm import golomb, near_dedup
 from stagewise.llm.components import components
 from stagewise.llm.exact_dedup import grouped_copies, without_copies
 from stagewise.llm.near_dedup import links_within, near_groups, without_near_copies
+from stagewise.llm.store import stored
 
 
 @given(st.sets(st.integers(0, 2**50)))
@@ -115,6 +117,23 @@ def test_buckets_larger_than_one_task_still_join_all(docs_of, prose, monkeypatch
     assert smallest_reachable(texts)[0] == [r["component_id"] for r in near_groups(docs_of(texts)).orderBy("doc_id").collect()]
 
 
+def test_texts_that_share_a_passage_are_compared_in_bounded_groups(docs_of, prose, monkeypatch):
+    """Most of each text is the same passage, yet only a few are similar enough to be linked."""
+    limit, tables = 6, []
+    monkeypatch.setattr(near_dedup, "GROUP_TEXTS", limit)
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: tables.append((name, stored(df, name))) or tables[-1][1])
+    rng = random.Random(8)
+    passage, ends = prose(1, 400, seed=12)[0].split()[:150], prose(90, 100, vocabulary=3000, seed=13)
+    texts = [" ".join(passage + end.split()[:35]) for end in ends]
+    texts += [edited(text, rng, 1) for text in texts[:25]]
+    rng.shuffle(texts)
+    found = [r["component_id"] for r in near_groups(docs_of(texts)).orderBy("doc_id").collect()]
+    expected = smallest_reachable(texts)[0]
+    assert found == expected and 60 < len(set(expected)) < len(texts)
+    groups = [df.where("part >= 0").groupBy("key", "part").count() for name, df in tables if name in ("near-buckets", "near-blocks")]
+    assert max(df.agg(F.max("count")).first()[0] or 0 for df in groups) <= 5 * limit
+
+
 def test_near_rows_that_repeat_or_lack_their_id(spark):
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (2, None), (None, None), (1, "A B C D E F")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
