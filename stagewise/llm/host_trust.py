@@ -1,8 +1,10 @@
 """Which pages to keep by their address: rules first, then trust that spreads over links.
 
 A rule names a host, which stands for its subdomains too, and the start of a path.  Hosts
-that rules speak for are seeds.  Trust flows from trusted hosts along links, as in a
-personalised PageRank; distrust flows from blocked hosts against them, to those who link there.
+that rules speak for are seeds.  Trust flows from trusted hosts along links; distrust flows from
+blocked hosts against them, to those who link there.  Each host takes the average over its own
+links, as in a personalised PageRank whose walk starts at that host.  So it does not matter how
+many others link to the same place.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from stagewise.llm.store import stored
 
 DAMPING = 0.85
-ROUNDS = 20
+#: The largest change of a score in the last round; all further rounds together would add less than six times as much.
 SETTLED = 1e-4
 #: How much more distrust than trust blocks a host.
 BLOCK_AT = 0.02
@@ -60,26 +62,27 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` from ``links`` and ``seeds`` (host, trust, distrust).
 
-    Each round a host passes ``DAMPING`` of its score on, divided by links.  The rounds end
-    when no score moves by more than ``SETTLED``, or after ``ROUNDS``.
+    Each round a host takes ``DAMPING`` of the average score over its links: over those that lead to
+    it for trust, over those that lead away for distrust.  The rounds end when no score moves by more
+    than ``SETTLED``.  As averages shrink by ``DAMPING`` each time, that takes some 45 rounds at most.
     """
     ways = (links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links")
             .union(links.select(F.lit("distrust"), "target", "source", "links")))
-    sums = ways.groupBy("kind", "host").agg(F.sum("links").alias("all"))
-    ways = stored(ways.join(sums, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("part")),
+    sums = ways.groupBy("kind", "to").agg(F.sum("links").alias("all"))
+    ways = stored(ways.join(sums, ["kind", "to"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("part")),
                   "trust-links")
     start = stored(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
                                 .alias("kind", "score")).where("score > 0"), "trust-seeds")
     base = start.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"), F.lit(0.0).alias("before"))
     scores = stored(base, "trust-scores")
-    for _ in range(ROUNDS if ways.take(1) else 0):
+    settled = ways.isEmpty()
+    while not settled:
         passed = ways.join(scores, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("score") * F.col("part") * DAMPING).alias("score"), F.lit(0.0).alias("before"))
         old = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
         scores = stored(base.union(passed).union(old).groupBy("kind", "host")
                         .agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "trust-scores")
-        if (scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0) <= SETTLED:
-            break
+        settled = (scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0) <= SETTLED
     return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
                                         for kind in ("trust", "distrust")])
 
