@@ -177,11 +177,12 @@ def _compared(members: DataFrame, docs: DataFrame, settled: bool) -> DataFrame:
     """
     hashed = members.withColumn("_hash", F.xxhash64("id"))
     buckets = (hashed.groupBy("key", "component")
-               .agg(F.count("*").alias("n"), F.bit_xor("_hash").alias("ids"), F.min("id").alias("first"))
+               .agg(F.count("*").alias("n"), F.bit_xor("_hash").alias("ids"), F.sum(F.shiftright("_hash", 32)).alias("total"),
+                    F.min("id").alias("first"))
                .groupBy("key")
-               .agg(F.sum("n").alias("n"), F.bit_xor("ids").alias("ids"), F.min("first").alias("first"),
+               .agg(F.sum("n").alias("n"), F.bit_xor("ids").alias("ids"), F.sum("total").alias("total"), F.min("first").alias("first"),
                     F.max_by("component", "n").alias("home"), F.max("n").alias("at_home"), F.count("*").alias("components"))
-               .where("components > 1").dropDuplicates(["n", "ids", "first"]))
+               .where("components > 1").dropDuplicates(["n", "ids", "total", "first"]))
     parts = F.ceil(F.col("n") / GROUP_TEXTS).cast("int")
     everywhere = (F.col("component") != F.col("home")) if settled else (F.col("id") == F.col("home"))
     crowded = F.lit(settled) & (F.col("n") - F.col("at_home") > GROUP_TEXTS)

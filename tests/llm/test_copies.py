@@ -134,6 +134,24 @@ def test_texts_that_share_a_passage_are_compared_in_bounded_groups(docs_of, pros
     assert max(df.agg(F.max("count")).first()[0] or 0 for df in groups) <= 5 * limit
 
 
+def test_buckets_of_repeated_rows_are_told_apart(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text), (7, f"{text} x"), (9, f"y {text}")], "doc_id long, text string")
+    members = spark.createDataFrame([(key, i, i) for key, other in ((70, 7), (90, 9)) for i in (1, 1, other, other)],
+                                    "key long, id long, component long")
+    links = near_dedup._compared(members, docs, settled=False).collect()
+    assert {frozenset(link) for link in links} == {frozenset((1, 7)), frozenset((1, 9))}
+
+
+def test_near_copies_in_a_table_that_holds_every_row_twice(docs_of, prose):
+    rng, texts = random.Random(10), []
+    for base in prose(25, 150, seed=11):
+        texts += [base, *[edited(base, rng, 3) for _ in range(4)]]
+    docs = docs_of(texts)
+    rows = near_groups(docs.union(docs)).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == [x for x in smallest_reachable(texts)[0] for _ in range(2)]
+
+
 def test_near_rows_that_repeat_or_lack_their_id(spark):
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (2, None), (None, None), (1, "A B C D E F")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
