@@ -15,6 +15,7 @@ from stagewise.llm import (
     pair_ranking,
     prefix_tokens,
     quality_rules,
+    simhash,
     source_mixing,
 )
 from stagewise.llm.chunk_tokens import tokenizer_json
@@ -92,3 +93,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts that every document belongs to."""
     return exact_dedup.grouped_copies(_table(spark, root, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, in hexadecimal digits, and the group of similar ones that it belongs to."""
+    return simhash.similar_texts(_table(spark, root, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
