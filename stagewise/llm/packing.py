@@ -36,8 +36,8 @@ def pieces(docs: DataFrame, spec: str, capacity: int = SEQUENCE_TOKENS, end_id:
         ids = word_ids(spec)
         for batch in portions(batches):
             rows, starts, parts, totals = [], [], [], []
-            for row, words in enumerate(ids.words(batch.column(1).to_pylist())):
-                raw = b"".join(map(ids.__getitem__, words)) + end
+            for row, tokens in enumerate(ids.tokens(batch.column(1).to_pylist())):
+                raw = tokens + end
                 for start in range(0, len(raw), step):
                     rows.append(row)
                     starts.append(start // 4)
