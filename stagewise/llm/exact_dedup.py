@@ -23,6 +23,10 @@ from stagewise.llm import golomb
 from stagewise.llm.store import stored
 
 FINGERPRINT_BITS = 48
+#: Fingerprints that one owner gets, about; more rows mean more owners.
+OWNER_ROWS = 200_000
+#: Leading bits of a fingerprint that tell its owner.
+_OWNER_BITS = 28
 
 
 def normalised(text: Column) -> Column:
@@ -48,7 +52,7 @@ def _listed(digests: DataFrame, owners: int) -> DataFrame:
         rows = pa.Table.from_batches(held)
         task = TaskContext.get().partitionId()
         values, where, copies = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True, return_counts=True)
-        owner = values * owners >> FINGERPRINT_BITS
+        owner = (values >> FINGERPRINT_BITS - _OWNER_BITS) * owners >> _OWNER_BITS
         first = np.searchsorted(owner, np.arange(owners + 1))
         place = np.arange(len(values)) - first[owner]
         n = rows.num_rows
@@ -59,7 +63,7 @@ def _listed(digests: DataFrame, owners: int) -> DataFrame:
             "width": pa.nulls(n, pa.int32()), "code": pa.nulls(n, pa.binary()),
         }).to_batches()
         held = np.flatnonzero(np.diff(first))
-        base = -(-(held << FINGERPRINT_BITS) // owners)
+        base = -(-(held << _OWNER_BITS) // owners) << FINGERPRINT_BITS - _OWNER_BITS
         codes = [golomb.encode(values[first[o]:first[o + 1]] - b) for o, b in zip(held, base, strict=True)]
         n = len(held)
         yield from pa.table({
@@ -91,7 +95,7 @@ def _suspects(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = normalised(F.col("text"))
     digests = docs.select("doc_id", text.alias("_text")).select(
         "doc_id", F.sha2(F.col("_text"), 256).alias("text_sha256"), fingerprint(F.col("_text")).alias("fingerprint"))
-    owners = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 14)
+    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // OWNER_ROWS)
     table = stored(_listed(digests, owners), "dedup-lists")
     lists = table.where("code is not null").select("task", "owner", "place", "width", "code")
     answers = stored(lists.groupBy("owner").applyInPandas(_answers, "task int, owner int, bits array<long>"),

@@ -24,6 +24,8 @@ from stagewise.llm import golomb
 from stagewise.llm.store import stored
 
 BLOCK_CHARS = 2_000_000
+#: Blocks whose counts one owner could hold; more blocks mean more owners.
+OWNER_BLOCKS = 8
 FOLDS, HELD_OUT, DELETED = 7, 2, 3
 #: Bits of the hashes of single words and of word pairs.
 BITS = {1: 60, 2: 48}
@@ -222,7 +224,7 @@ def scored(docs: DataFrame) -> DataFrame:
     place = F.xxhash64("doc_id", "text")
     dealt = docs.select("doc_id", "text", part.alias("fold"), F.when(part == DELETED, 2 * F.pmod(place, F.lit(1 + blocks // FOLDS)) + 1)
                         .otherwise(2 * F.pmod(place, F.lit(blocks))).alias("block"))
-    owners = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 14)
+    owners = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // OWNER_BLOCKS), 1 << 20)
     lists = dealt.groupBy("block").applyInPandas(
         _ask(owners), "order int, owner int, block long, first long, n int, width int, code binary, counts binary")
     replies = stored(lists.groupBy("order", "owner").applyInPandas(

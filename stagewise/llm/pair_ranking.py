@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.store import stored
-from stagewise.llm.text_measures import COUNTS, measured, shares
+from stagewise.llm.text_measures import COUNTS, measured, sampled, shares
 
 SAMPLE_ROWS = 20_000
 PAIRS = 100_000
@@ -72,15 +72,14 @@ class PairRanking:
 def fit(measures: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, pairs: int = PAIRS) -> PairRanking:
     """Learn from ``measures`` (doc_id, ``COUNTS``) of the texts in ``labels`` (doc_id, quality).
 
-    The weights come from ``pairs`` random pairs among at most ``sample_rows`` labelled texts,
+    The weights come from ``pairs`` random pairs among about ``sample_rows`` labelled texts at most,
     chosen by a hash of doc_id.  The cut is the quantile of the scores of all labelled texts
     that leaves as many above it as are labelled 1, halfway to the next score.  With only one label every text scores alike.
     """
     quality = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
     labelled = measures.join(quality, "doc_id")
-    chosen = (labelled.orderBy(F.xxhash64("doc_id"), *COUNTS).select(*COUNTS, "quality")
-              .limit(sample_rows).toPandas())
+    chosen = sampled(labelled, [*COUNTS, "quality"], sample_rows)
     rates = shares(chosen[COUNTS].to_numpy(np.int64))
     good, poor = (np.flatnonzero(chosen["quality"] == label) for label in (1, 0))
     width = rates.shape[1]

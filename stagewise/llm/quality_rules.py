@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stagewise.llm.isolation import IsolationForest
 from stagewise.llm.store import stored
-from stagewise.llm.text_measures import COUNTS, measure, measured, shares
+from stagewise.llm.text_measures import COUNTS, measure, measured, sampled, shares
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -73,7 +73,7 @@ def fit(measures: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS,
         sample_rows: int = SAMPLE_ROWS) -> QualityRules:
     """Fit the forest and its limit from ``measures`` (doc_id, ``COUNTS``) and ``labels`` (doc_id, quality).
 
-    The forest sees at most ``sample_rows`` labelled texts, chosen by a hash of doc_id.  The
+    The forest sees about ``sample_rows`` labelled texts at most, chosen by a hash of doc_id.  The
     limit covers all labelled texts: at most the share ``good_loss`` of those labelled 1 that
     pass the base rules lies above it.  Null labels and ids are left out; without any text
     labelled 1 nothing is rejected beyond the base rules.
@@ -81,7 +81,7 @@ def fit(measures: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS,
     quality = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
     labelled = measures.join(quality, "doc_id")
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), *COUNTS).select(*COUNTS).limit(sample_rows).toPandas()
+    chosen = sampled(labelled, COUNTS, sample_rows)
     forest = IsolationForest.fit(shares(chosen.to_numpy(np.int64))[:, _SPLIT_ON], trees=100, sample=64)
     open_rules = QualityRules(forest, 1.0)
     bins = (open_rules.judge(labelled).where("quality = 1 and not base_failed")

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
 
@@ -79,6 +80,18 @@ def measured(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     return chosen.mapInPandas(run, f"{kinds}, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
+def sampled(labelled: DataFrame, columns: list[str], rows: int) -> pd.DataFrame:
+    """About ``rows`` rows of ``labelled`` (doc_id, ``columns``) at most, chosen by a hash of doc_id, in its order.
+
+    The hash decides before anything is collected, so what reaches the driver depends neither on
+    the size of the table nor on its number of partitions.
+    """
+    order = F.xxhash64("doc_id")
+    total = max(labelled.count(), 1)
+    chosen = labelled.select(order.alias("order"), *columns).where((F.pmod(order, F.lit(total)) < rows))
+    return chosen.toPandas().sort_values(["order", *columns])[columns]
+
+
 def shares(counts: np.ndarray) -> np.ndarray:
     """Length-free rates from rows of ``COUNTS``, one column per rate."""
     n_words, chars, symbols, dup_lines, repeats, lines, distinct, upper, digits, marks, commas = np.asarray(

@@ -11,7 +11,7 @@ import pytest
 
 from stagewise.llm import interpolated_lm, pair_ranking, quality_rules
 from stagewise.llm.isolation import IsolationForest
-from stagewise.llm.text_measures import COUNTS, measure, measured, repeated_window_words
+from stagewise.llm.text_measures import COUNTS, measure, measured, repeated_window_words, sampled
 
 
 def repeats_by_hand(words, width):
@@ -152,3 +152,12 @@ def test_mixture_weights_reach_the_known_mix():
 
 def test_measures_are_complete():
     assert len(measure(None)) == len(COUNTS)
+
+
+def test_sample_for_fitting_does_not_grow_with_partitions(spark):
+    """What reaches the session's own process is about the sample, however the table is dealt out."""
+    table = spark.range(40_000).selectExpr("id as doc_id", "id % 7 as n_words")
+    few, many = (sampled(table.repartition(n), ["n_words"], 500) for n in (2, 64))
+    assert few["n_words"].tolist() == many["n_words"].tolist()
+    assert 350 < len(few) < 650
+    assert len(sampled(table.limit(300), ["n_words"], 500)) == 300
