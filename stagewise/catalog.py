@@ -100,6 +100,24 @@ BENCH_TIMINGS = T.StructType(
     ]
 )
 
+SITES = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
+ENROLLMENTS = T.StructType(
+    [
+        T.StructField("study_id", T.LongType()),
+        T.StructField("stage", T.IntegerType()),
+        T.StructField("subject_id", T.LongType()),
+        T.StructField("site_id", T.LongType()),
+        T.StructField("enrolled_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "visits": VISITS,
     "studies": STUDIES,
@@ -107,6 +125,8 @@ SCHEMAS = {
     "moment_lines": MOMENT_LINES,
     "run_log": RUN_LOG,
     "bench_timings": BENCH_TIMINGS,
+    "sites": SITES,
+    "enrollments": ENROLLMENTS,
 }
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from stagewise.catalog import read_table, table_path
 from stagewise.design import designs_for
 from stagewise.design import resolve_designs as _resolve_designs
-from stagewise.plans import analysis, decisions, models, panel, visits
-from stagewise.session import output_dir, prepare
+from stagewise.plans import all_subjects, analysis, decisions, models, panel, planned, sites, visits
+from stagewise.session import output_dir, prepare, shared_dir
 from stagewise.sources.tables import export_results as write_exports
 from stagewise.sources.tables import save_parquet
 
@@ -44,13 +44,13 @@ def clean_visits(spark: SparkSession, root: str) -> DataFrame:
     """The clean visit table, written beside a table of the rows with stray visit numbers."""
     out = output_dir(spark, "clean_visits", root)
     save_parquet(visits.quarantine_rows(read_table(spark, root, "visits")), f"{out}/quarantine")
-    return save_parquet(_clean(spark, root), f"{out}/clean_visits", spark)
+    return save_parquet(_clean(spark, root), f"{out}/clean_visits")
 
 
 def quarantine_visits(spark: SparkSession, root: str) -> DataFrame:
     """Stray visit numbers by subject, written for data management."""
     counts = visits.quarantine_visits(read_table(spark, root, "visits"))
-    return save_parquet(counts, f"{output_dir(spark, 'quarantine_visits', root)}/quarantine", spark)
+    return save_parquet(counts, f"{output_dir(spark, 'quarantine_visits', root)}/quarantine")
 
 
 def visits_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +178,8 @@ def export_results(spark: SparkSession, root: str) -> DataFrame:
     decided, summary = analysis.run_two_stage(
         spark, table_path(root, "visits"), table_path(root, "studies"), f"{out}/run"
     )
-    folders = write_exports(summary, decided, f"{out}/export")
-    return spark.read.schema(summary.schema).parquet(folders["summary"])
+    write_exports(summary, decided, f"{out}/export")
+    return summary
 
 
 def sponsor_success(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +292,7 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_bench_results(spark: SparkSession, root: str) -> DataFrame:
-    return save_parquet(_latest(spark, root), f"{output_dir(spark, 'latest_bench_results', root)}/timings", spark)
+    return save_parquet(_latest(spark, root), f"{output_dir(spark, 'latest_bench_results', root)}/timings")
 
 
 def fastest_slowest(spark: SparkSession, root: str) -> DataFrame:
@@ -336,10 +336,7 @@ def timings_wide_csv(spark: SparkSession, root: str) -> DataFrame:
 def timings_json(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import timings
 
-    docs = timings.timings_json(_latest(spark, root))
-    path = f"{output_dir(spark, 'timings_json', root)}/json"
-    timings.write_timings_json(docs, path)
-    return spark.read.schema(docs.schema).json(path)
+    return timings.save_timings_json(timings.timings_json(_latest(spark, root)), f"{output_dir(spark, 'timings_json', root)}/json")
 
 
 def timings_report_text(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +350,7 @@ def timings_report_text(spark: SparkSession, root: str) -> DataFrame:
 def clean_run_log(spark: SparkSession, root: str) -> DataFrame:
     from stagewise.plans import runs
     clean = runs.clean_run_log(read_table(spark, root, "run_log"))
-    return save_parquet(clean, f"{output_dir(spark, 'clean_run_log', root)}/runs", spark)
+    return save_parquet(clean, f"{output_dir(spark, 'clean_run_log', root)}/runs")
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -440,7 +437,7 @@ def cell_contrasts(spark: SparkSession, root: str) -> DataFrame:
     out = output_dir(spark, "cell_contrasts", root)
     save_parquet(spark.createDataFrame(cells, "contrast string, arm int, t int, coefficient double, divisor double"), f"{out}/coefficients")
     fitted = mmrm.fit_contrasts(_panel(spark, root), _designs(spark, root), mmrm.STANDARD_CONTRASTS)
-    return save_parquet(mmrm.inference(fitted), f"{out}/estimates", spark)
+    return save_parquet(mmrm.inference(fitted), f"{out}/estimates")
 
 
 def zone_power_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -448,6 +445,45 @@ def zone_power_curve(spark: SparkSession, root: str) -> DataFrame:
     return decisions.zone_power_curve(interim_decision(spark, root))
 
 
+def analyze_all_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The two-stage analysis on every subject, also those who missed visits."""
+    decided, _ = all_subjects.run(
+        spark, table_path(root, "visits"), table_path(root, "studies"), output_dir(spark, "analyze_all_subjects", root))
+    return decided
+
+
+def interim_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Each interim decision on the data known when stage 2 began, beside the one that all data give."""
+    prepare(spark)
+    shared_dir(spark)
+    return all_subjects.interim_replay(read_table(spark, root, "visits"), _designs(spark, root))
+
+
+def planned_vs_observed(spark: SparkSession, root: str) -> DataFrame:
+    """Observed changes from baseline beside those of the moment profile that each study was planned on."""
+    return planned.planned_vs_observed(_panel(spark, root), read_table(spark, root, "studies"), read_table(spark, root, "moment_lines"))
+
+
+def site_enrollment(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects enrolled, seen and complete per study, stage and site."""
+    return sites.site_enrollment(read_table(spark, root, "enrollments"), read_table(spark, root, "sites"), complete_subjects(spark, root))
+
+
+def environment_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How much longer one benchmark environment takes than another, over all sweeps."""
+    from stagewise.plans import timings
+
+    return timings.environment_comparison(_latest(spark, root))
+
+
+def run_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """All benchmark runs in the order they started, with the machine time used so far."""
+    from stagewise.plans import runs
+
+    shared_dir(spark)
+    return runs.run_ledger(runs.clean_run_log(read_table(spark, root, "run_log")))
+
+
 # -- checks and rates of our own ------------------------------------------------
 
 def stage_consistency(spark: SparkSession, root: str) -> DataFrame:

@@ -180,6 +180,24 @@ def sort_by(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) ->
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in [*keys, *tiebreak]])
 
 
+def with_positions(df: DataFrame, keys: Sequence[str], position: str, running: Mapping[str, str]) -> DataFrame:
+    """Number the rows of the whole table from 1 in the order of ``keys``, which must tell all rows apart.
+
+    ``running`` maps names of new columns to number columns that they add up, missing values as 0, over all rows so far.
+    The table is dealt to tasks by ranges of the keys.  Each task counts within its range, and what
+    earlier ranges hold is added, so no task sees the whole table.
+    """
+    ranges = df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()).checkpoint()
+    amounts = {"_rows": F.lit(1), **{f"_{name}": F.coalesce(F.col(column), F.lit(0)) for name, column in running.items()}}
+    totals = ranges.groupBy("_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    before = totals.select("_range", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts])
+    so_far = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = {new: F.sum(amounts[name]).over(so_far) + F.col(name) for new, name in
+               [(position, "_rows"), *[(name, f"_{name}") for name in running]]}
+    return ranges.join(before, "_range").select(*df.columns, *[column.alias(new) for new, column in counted.items()])
+
+
 def concat(*dfs: DataFrame) -> DataFrame:
     """Stack tables by column name; a column absent from a table is null there; repeats stay."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

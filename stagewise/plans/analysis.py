@@ -90,15 +90,15 @@ def run_two_stage(spark: SparkSession, visits_path: str, studies_path: str, out_
     raw = spark.read.schema(VISITS).parquet(visits_path)
     studies = spark.read.schema(STUDIES).parquet(studies_path)
     save_parquet(visits.quarantine_rows(raw), f"{out_dir}/quarantine")
-    clean = save_parquet(visits.clean_visits(raw), f"{out_dir}/clean_visits", spark)
+    clean = save_parquet(visits.clean_visits(raw), f"{out_dir}/clean_visits")
     designs = resolve_designs(studies, design)
     stages = analyse_stages(clean, designs, design)
-    fit_table = save_parquet(stage_fit_table(stages), f"{out_dir}/stage_fits", spark)
+    fit_table = save_parquet(stage_fit_table(stages), f"{out_dir}/stage_fits")
     inference = fit_table.filter(F.col("p_kr").isNotNull()).select(
         "study_id", "stage", F.col("t_value"), "p_kr", "p_residual"
     )
     interim = decisions.interim_decision(inference, designs, efficacy_rule, design=design)
     final = decisions.final_decision(interim, inference, designs, design)
-    decided = save_parquet(final.select(*ANALYSIS_COLUMNS), f"{out_dir}/decisions", spark)
-    summary = save_parquet(decisions.operating_characteristics(decided), f"{out_dir}/zone_summary", spark)
+    decided = save_parquet(final.select(*ANALYSIS_COLUMNS), f"{out_dir}/decisions")
+    summary = save_parquet(decisions.operating_characteristics(decided), f"{out_dir}/zone_summary")
     return decided, summary

@@ -1,7 +1,7 @@
 """Nightly loads: build the stored clean visit table and upsert later batches into it.
 
 The stored table keeps each key's current row with its own (unsettled) arm,
-in versioned folders ``v=<n>``; a merge reads the newest version, unions the
+in versions; a merge reads the current one, unions the
 batch, keeps the winner per key by the clean-visit rule and writes the next
 version.  Because the winner is a maximum, merging the same batch twice
 changes nothing.  Readers settle arms over the newest version.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.plans import visits
+from stagewise.sources.versions import read_current, save_version
 
 STORED = T.StructType(
     [
@@ -30,20 +31,6 @@ STORED = T.StructType(
 )
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
 def _as_feed(stored: DataFrame) -> DataFrame:
     return stored.select(
         "study_id", "stage", F.col("row_arm").alias("arm"), "subject_id", "t", "y",
@@ -51,31 +38,25 @@ def _as_feed(stored: DataFrame) -> DataFrame:
     )
 
 
-def _write_version(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    done = _versions(spark, path)
-    version = (done[-1] + 1) if done else 0
-    rows.select(*STORED.fieldNames()).write.mode("overwrite").parquet(f"{path}/v={version}")
-    return version
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    return read_current(spark, path, STORED)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    done = _versions(spark, path)
-    if not done:
-        raise FileNotFoundError(f"no stored clean visit table at {path}")
-    return spark.read.schema(STORED).parquet(f"{path}/v={done[-1]}")
+def _save(rows: DataFrame, path: str) -> None:
+    save_version(rows.select(*STORED.fieldNames()), path)
 
 
-def build_table(spark: SparkSession, feed: DataFrame, path: str) -> int:
-    """Store the current rows of ``feed`` as the first version of the table."""
-    return _write_version(spark, visits.current_rows(feed), path)
+def build_table(spark: SparkSession, feed: DataFrame, path: str) -> None:
+    """Store the current rows of ``feed`` as the table."""
+    _save(visits.current_rows(feed), path)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> int:
-    """Upsert ``batch`` (raw feed rows) into the stored table; returns the new version."""
+def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Upsert ``batch`` (raw feed rows) into the stored table."""
     stored = _as_feed(read_stored(spark, path))
     feed_cols = ["study_id", "stage", "arm", "subject_id", "t", "y", "measured_at", "recorded_at", "source"]
     merged = visits.current_rows(stored.unionByName(batch.select(*feed_cols)))
-    return _write_version(spark, merged, path)
+    _save(merged, path)
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

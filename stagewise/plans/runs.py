@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.functions.text import normalise_env
+from stagewise.operators.tables import with_positions
 from stagewise.plans.visits import micros_between
 
 STATES = ("completed", "failed", "running", "timeout")
@@ -51,6 +52,12 @@ def run_durations(clean: DataFrame) -> DataFrame:
     )
 
 
+def run_ledger(clean: DataFrame) -> DataFrame:
+    """All runs in the order they started, with their position and the machine time used up to each."""
+    return with_positions(clean.select("run_id", "env", "started_at", "elapsed_ms"), ["started_at", "run_id"], "position",
+                          {"used_ms": "elapsed_ms"}).select("position", "run_id", "env", "started_at", "elapsed_ms", "used_ms")
+
+
 def run_state_summary(clean: DataFrame) -> DataFrame:
     """Runs by outcome per environment and size, mean successful seconds and failure rate."""
     ok = (F.col("state") == "completed") & (F.col("elapsed_ms") > 0)

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagewise.functions.dist import t_quantile
 from stagewise.functions.text import normalise_env, two_decimals
+from stagewise.sources.versions import save_version
 
 SWEEP_SIZE = ["suite_id", "size"]
 WIDE_ENVS = {"mem_grid": "MEM_GRID", "batch_server": "BATCH_SERVER", "batch_local": "BATCH_LOCAL"}
@@ -139,9 +141,30 @@ def timings_json(latest: DataFrame) -> DataFrame:
     )
 
 
-def write_timings_json(documents: DataFrame, path: str) -> None:
-    """Write one JSON document per sweep, nulls written as JSON null."""
-    documents.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+def save_timings_json(documents: DataFrame, path: str) -> DataFrame:
+    """Write one JSON document per sweep as the current version at ``path``, nulls as JSON null; return them read back."""
+    return save_version(documents, path, "json", ignoreNullFields=False)
+
+
+def environment_comparison(latest: DataFrame, level: float = 0.95) -> DataFrame:
+    """Every two environments at every size, over all sweeps where both have a time above 0.
+
+    ``ratio`` is the geometric mean of how many times longer ``env`` took than ``other_env``, with
+    Student t limits on the logarithms, so a sweep on a slower machine counts like any other.
+    """
+    times = latest.where("seconds > 0").groupBy(*SWEEP_SIZE).agg(F.collect_list(F.struct("env", "seconds")).alias("runs"))
+    pairs = times.withColumn("one", F.explode("runs")).withColumn(
+        "other", F.explode(F.filter("runs", lambda run: run["env"] > F.col("one.env"))))
+    quotient = F.log(F.col("one.seconds") / F.col("other.seconds"))
+    rows = pairs.groupBy("size", F.col("one.env").alias("env"), F.col("other.env").alias("other_env")).agg(
+        F.count("*").alias("sweeps"), F.count_if(F.col("one.seconds") < F.col("other.seconds")).alias("wins"),
+        F.count_if(F.col("one.seconds") > F.col("other.seconds")).alias("losses"),
+        F.avg(quotient).alias("mean"), F.stddev_samp(quotient).alias("spread"))
+    several = F.when(F.col("sweeps") > 1, F.col("sweeps") - 1.0)
+    reach = t_quantile(F.lit((1 + level) / 2), several) * F.col("spread") / F.sqrt("sweeps")
+    return rows.withColumn("reach", reach).select(
+        "size", "env", "other_env", "sweeps", "wins", "losses", F.exp("mean").alias("ratio"),
+        F.exp(F.col("mean") - F.col("reach")).alias("lower"), F.exp(F.col("mean") + F.col("reach")).alias("upper"))
 
 
 def timings_report_text(latest: DataFrame) -> DataFrame:

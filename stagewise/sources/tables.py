@@ -1,7 +1,7 @@
-"""Table sinks: replace-by-name tables, exports and plain Parquet outputs.
+"""Table sinks: replace-by-name tables, exports and Parquet outputs of jobs.
 
-Every writer replaces what was there, so a rerun of a job leaves exactly one
-copy of each output.
+Named tables and exports replace what was there.  Outputs of jobs are kept in
+versions, so a frame that one run returned stays readable while the next one writes.
 """
 
 from __future__ import annotations
@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stagewise.sources.versions import save_version
 
-def save_parquet(df: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame | None:
-    """Write ``df`` to ``path`` replacing any previous output; return it read back when
-    ``spark`` is given (the read-back plan starts at the files, cutting lineage)."""
-    df.write.mode("overwrite").parquet(path)
-    if spark is None:
-        return None
-    return spark.read.schema(df.schema).parquet(path)
+
+def save_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the current version of the job output at ``path``; return it read
+    back (the read-back plan starts at the files, cutting lineage)."""
+    return save_version(df, path)
 
 
 def save_table(df: DataFrame, name: str, replace: bool = True) -> None:

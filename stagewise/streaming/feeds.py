@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from stagewise.catalog import BENCH_TIMINGS, RUN_LOG, VISITS
 from stagewise.plans import panel, runs, timings, visits
 from stagewise.plans.visits import VISIT_KEY
+from stagewise.sources.versions import save_version
+
 
 def read_feed(spark: SparkSession, source: str, schema, max_files: int) -> DataFrame:
     """Stream the Parquet files at ``source`` in file order, ``max_files`` per batch.
@@ -102,12 +104,7 @@ def stream_visit_feed(spark: SparkSession, source: str, out_dir: str, max_files:
     )
     _run(quarantine)
     _run(upserts)
-    return compact(spark, current_visits(spark, changes, winners.schema), f"{out_dir}/clean_visits")
-
-
-def compact(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return save_version(current_visits(spark, changes, winners.schema), f"{out_dir}/clean_visits")
 
 
 def _readiness_refresh(spark, changes: str, schema, path: str, designs: DataFrame):
@@ -183,4 +180,4 @@ def stream_bench_results(spark: SparkSession, source: str, out_dir: str, max_fil
         F.col("w.saved_at").alias("saved_at"), F.col("w.seconds").alias("seconds"),
     )
     latest = timings.latest_bench_results(cells)
-    return compact(spark, latest, f"{out_dir}/latest")
+    return save_version(latest, f"{out_dir}/latest")
