@@ -429,6 +429,26 @@ def mmrm_inference(spark: SparkSession, root: str) -> DataFrame:
     return mmrm.inference(mmrm.fit_contrasts(_panel(spark, root), _designs(spark, root))).drop("contrast")
 
 
+def observed_information_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Target-visit contrast on all subjects with inference from the observed information."""
+    from stagewise.plans import mmrm
+
+    shared_dir(spark)
+    return mmrm.observed_inference(mmrm.fit_contrasts(_panel(spark, root), _designs(spark, root)).checkpoint())
+
+
+def needed_stage2_size(spark: SparkSession, root: str) -> DataFrame:
+    """Stage-2 size at which each study reaches its planned power if the interim trend goes on."""
+    return decisions.needed_stage2_size(interim_decision(spark, root), _designs(spark, root))
+
+
+def pooled_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment effects of all studies planned on the same moment profile, pooled."""
+    from stagewise.plans import pooling
+
+    return pooling.pooled_effects(mmrm_inference(spark, root), read_table(spark, root, "studies"), _designs(spark, root))
+
+
 def cell_contrasts(spark: SparkSession, root: str) -> DataFrame:
     """Contrasts that span several visits; their coefficients are written beside the estimates."""
     from stagewise.plans import mmrm

@@ -204,6 +204,29 @@ def decision_df_sensitivity(inference: DataFrame, designs: DataFrame) -> DataFra
     )
 
 
+def needed_stage2_size(interim: DataFrame, designs: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Smallest stage-2 size per arm whose conditional power is the planned one, and what the enlarged size reaches.
+
+    The stage weights stay those of the planned sizes.  Conditional power changes with the size only by
+    z1 * sqrt(2n / n1), so the size follows by solving for the root; a trend that is not upward never gets there
+    unless stage 1 alone suffices.
+    """
+    keys = interim.select("study_id", "z1", F.col("w2").alias("_w2"), "w_ratio")
+    rows = with_normal_quantile(designs_for(keys, designs, design), "beta", "_quantile").withColumns({
+        "_open": F.try_divide("cst2", "_w2") - F.col("z1") * F.col("w_ratio"),
+        "_per_root": F.col("z1") * F.sqrt(F.try_divide(F.lit(2.0), "total_n1"))})
+    # CP(n) >= 1 - beta exactly when _per_root * sqrt(n) >= _open - quantile(beta)
+    missing = F.col("_open") - F.col("_quantile")
+    root = F.try_divide(missing, F.col("_per_root"))
+    near = F.rint(root * root)  # a double: a weak trend needs more than a whole number type holds
+    first = F.coalesce(*[F.when((n >= 0) & (F.col("_per_root") * F.sqrt(n) >= missing), n) for n in (near - 1, near, near + 1)])
+    needed = F.when(missing <= 0, F.when(F.col("_per_root").isNotNull(), F.lit(0.0))).when(F.col("_per_root") > 0, first)
+    rows = rows.withColumn("needed_n2", needed).withColumn(
+        "_power", F.col("_per_root") * F.sqrt(F.col("nmax").cast("double")) - F.col("_open"))
+    return rows.select("study_id", "needed_n2", normal_cdf(F.col("_power")).alias("cond_power_max"),
+                       F.coalesce(F.col("needed_n2") <= F.col("nmax"), F.lit(False)).alias("reachable"))
+
+
 def stage2_size_lookup(studies: DataFrame, interim: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Recommended stage-2 size per arm for every registered study (0 without an interim row)."""
     stage2 = enrollment.filter(F.col("stage") == 2).select(
