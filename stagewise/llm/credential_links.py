@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from stagewise.llm.store import stored
 
 SCOPE = 200
+#: Matches of a text that are walked together.
+BLOCK_MATCHES = 512
 
 #: Kind, pattern, group whose length counts, and its least length.
 STRONG = [
@@ -39,9 +41,14 @@ _SPAN = "struct<start:int,kind:int,end:int>"
 
 
 def _spans(text: Column, found: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Places of the matches ``found`` of ``pattern``, from the lengths of the text between them."""
+    """Places of the matches ``found`` of ``pattern``, from the lengths of the text between them.
+
+    Matches are walked in blocks of ``BLOCK_MATCHES``, and then the blocks, since every step copies
+    what was collected before it.
+    """
     gaps = F.split(text, pattern, -1)
     number = F.lit(KINDS.index(kind))
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -51,10 +58,24 @@ def _spans(text: Column, found: Column, kind: str, pattern: str, group: int, lea
         return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
+    def walked(pairs: Column) -> Column:
+        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+
+    def next_block(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda span: F.struct(
+            (span["start"] + state["at"]).alias("start"), span["kind"].alias("kind"), (span["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    def in_blocks(pairs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK_MATCHES))
+        blocks = F.transform(starts, lambda start: walked(F.slice(pairs, start, BLOCK_MATCHES)))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("blocks"))
+        return F.aggregate(blocks, first, next_block, lambda state: F.flatten(state["blocks"]))
+
     pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("match"))
-    none = F.array().cast(f"array<{_SPAN}>")
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(none)
+    # held as the one element of an array, so that the blocks share it
+    shared = F.transform(F.array(pairs), in_blocks)[0]
+    return F.when(F.size(found) > 0, shared).otherwise(none)
 
 
 def _parts(docs: DataFrame) -> DataFrame:
@@ -97,6 +118,22 @@ def _completed(parts: DataFrame) -> DataFrame:
             .select("weak.row", "weak.part").distinct().groupBy("row").agg(F.collect_list("part").alias("linked")))
 
 
+def _clear_of(weak: str, strong: str) -> Column:
+    """The spans in ``weak`` that overlap none in ``strong``, which are looked through in blocks by their outer bounds."""
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def bounded(block: Column) -> Column:
+        return F.struct(block[0]["start"].alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"), block.alias("spans"))
+
+    def clear(blocks: Column) -> Column:
+        return F.filter(weak, lambda w: ~F.exists(blocks, lambda b: overlap(b, w) & F.exists(b["spans"], lambda s: overlap(s, w))))
+
+    starts = F.sequence(F.lit(1), F.size(strong), F.lit(BLOCK_MATCHES))
+    in_order = F.transform(F.array(F.array_sort(strong)), lambda spans: F.transform(starts, lambda at: bounded(F.slice(spans, at, BLOCK_MATCHES))))[0]
+    return F.when((F.size(strong) == 0) | (F.size(weak) == 0), F.col(weak)).otherwise(F.transform(F.array(in_order), clear)[0])
+
+
 def credentials(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``strong`` and ``linked`` spans (start, kind as its place in ``KINDS``, end) of every row of ``docs``.
 
@@ -104,8 +141,7 @@ def credentials(docs: DataFrame) -> DataFrame:
     A weak part that overlaps a strong one is left out.  A null text counts as empty.
     """
     parts = stored(_parts(docs), "credential-parts")
-    clear = F.filter("weak", lambda w: ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    parts = parts.withColumn("weak", clear)
+    parts = parts.withColumn("weak", _clear_of("weak", "strong"))
     none = F.array().cast(f"array<{_SPAN}>")
     return (parts.join(_completed(parts), "row", "left")
             .select("doc_id", F.array_sort("strong").alias("strong"),

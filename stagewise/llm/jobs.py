@@ -54,9 +54,10 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Exact token count of every document and whether it exceeds one training sequence."""
+    """Exact token count of every document, whether it exceeds one training sequence, and how many whole words fit in one."""
     return prefix_tokens.counted(_table(spark, root, "documents"), tokenizer_json()).select(
-        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > packing.SEQUENCE_TOKENS).alias("over_limit"))
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > packing.SEQUENCE_TOKENS).alias("over_limit"),
+        prefix_tokens.words_within(F.col("prefix_tokens"), packing.SEQUENCE_TOKENS).alias("words_within_limit"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
