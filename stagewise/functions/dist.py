@@ -156,13 +156,16 @@ def signed_z(t: Column, p: Column) -> Column:
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def betainc(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: int = 5000) -> np.ndarray:
-    """I_x(a, b) for arrays, by the modified Lentz continued fraction."""
+def betainc(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: int = 5000, log: bool = False) -> np.ndarray:
+    """I_x(a, b) for arrays, by the modified Lentz continued fraction.
+
+    ``log`` gives its logarithm, which stays finite where the value itself is too small for a double.
+    """
     a, b, x = np.broadcast_arrays(np.asarray(a, float), np.asarray(b, float), np.asarray(x, float))
     out = np.full(a.shape, np.nan)
     ok = (a > 0) & (b > 0) & (x >= 0) & (x <= 1)
-    out[ok & (x == 0)] = 0.0
-    out[ok & (x == 1)] = 1.0
+    out[ok & (x == 0)] = -np.inf if log else 0.0
+    out[ok & (x == 1)] = 0.0 if log else 1.0
     inner = ok & (x > 0) & (x < 1)
     if not inner.any():
         return out
@@ -201,7 +204,10 @@ def betainc(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: int = 5000) -
         if not active.any():
             break
     value = np.exp(log_front) * h / aa
-    out[inner] = np.where(swap, 1.0 - value, value)
+    if log:
+        out[inner] = np.where(swap, np.log1p(-np.where(swap, value, 0.0)), log_front + np.log(h / aa))
+    else:
+        out[inner] = np.where(swap, 1.0 - value, value)
     return out
 
 
@@ -242,6 +248,46 @@ def t_quantile_np(prob: np.ndarray, df: np.ndarray) -> np.ndarray:
     return out
 
 
+def normal_cdf_np(x: np.ndarray) -> np.ndarray:
+    """Phi(x) for arrays, infinities included; the same arithmetic as ``normal_cdf``."""
+    ax = np.abs(np.asarray(x, float))
+    with np.errstate(invalid="ignore", over="ignore", under="ignore"):
+        near, far = _lower_tail_abs(ax, np.exp(-ax * ax / 2.0))
+    tail = np.where(ax < 7.07106781186547, near, far)
+    return np.where(x > 0, 1.0 - tail, tail)
+
+
+def normal_quantile_np(p: np.ndarray) -> np.ndarray:
+    """Phi^-1(p) for arrays; -inf up to 0, inf from 1 on."""
+    p = np.asarray(p, float)
+    q = p - 0.5
+    with np.errstate(invalid="ignore", divide="ignore"):
+        r = np.sqrt(-np.log(np.minimum(p, 1.0 - p)))
+        rc = 0.180625 - q * q
+        central = q * _horner(rc, PPND_A) / _horner(rc, PPND_B)
+        mid = _horner(r - 1.6, PPND_C) / _horner(r - 1.6, PPND_D)
+        far = _horner(r - 5.0, PPND_E) / _horner(r - 5.0, PPND_F)
+    inside = np.where(np.abs(q) <= 0.425, central, np.copysign(np.where(r <= 5.0, mid, far), q))
+    return np.where(p <= 0.0, -np.inf, np.where(p >= 1.0, np.inf, inside))
+
+
+def t_as_normal_np(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """The standard normal value with the same upper-tail probability as ``t`` has under Student t.
+
+    Works on the logarithm of the tail, so that even an overwhelming t keeps a value of its own.
+    """
+    t, df = np.asarray(t, float), np.asarray(df, float)
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        tail = betainc(df / 2.0, np.full_like(df, 0.5), df / (df + t * t), log=True) - math.log(2.0)
+        z = -normal_quantile_np(np.exp(np.maximum(tail, -600.0)))
+        far = tail < -600.0
+        for _ in range(6):  # Phi(-z) = density(z) / z * (1 - 1/z^2 + 3/z^4 - ...), solved for z
+            square = z * z
+            next_z = np.sqrt(2.0 * (np.log1p(-1.0 / square + 3.0 / square**2) - tail - np.log(z * math.sqrt(2.0 * math.pi))))
+            z = np.where(far, next_z, z)
+    return np.copysign(z, t)
+
+
 def f_upper_tail_np(f: np.ndarray, d1: np.ndarray, d2: np.ndarray) -> np.ndarray:
     """P(F(d1, d2) > f)."""
     f = np.asarray(f, float)

@@ -69,6 +69,13 @@ def late_visit_report(spark: SparkSession, root: str) -> DataFrame:
     return visits.late_visit_report(read_table(spark, root, "visits"))
 
 
+def visit_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each daily load of the feed changed in the clean visit table."""
+    from stagewise.plans import load_history
+
+    return load_history.visit_load_history(read_table(spark, root, "visits"))
+
+
 def visit_label_parse(spark: SparkSession, root: str) -> DataFrame:
     return visits.visit_label_parse(read_table(spark, root, "visits"))
 
@@ -489,6 +496,41 @@ def site_enrollment(spark: SparkSession, root: str) -> DataFrame:
     return sites.site_enrollment(read_table(spark, root, "enrollments"), read_table(spark, root, "sites"), complete_subjects(spark, root))
 
 
+def site_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Each study's decision beside the one without each of its sites, to find decisions that hang on a single site."""
+    from stagewise.plans import site_influence as influence
+
+    prepare(spark)
+    shared_dir(spark)
+    return influence.site_influence(_panel(spark, root), read_table(spark, root, "enrollments"), _designs(spark, root))
+
+
+def final_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment effect over both stages, with limits that agree with the final test."""
+    from stagewise.plans import final_effect
+
+    return final_effect.final_estimate(final_effect.both_stages(mmrm_inference(spark, root), _designs(spark, root)))
+
+
+def dropout_tipping_point(spark: SparkSession, root: str) -> DataFrame:
+    """How much worse than modelled the missing treated subjects must be for a study's final test to fail."""
+    from stagewise.plans import final_effect, mmrm
+
+    shared_dir(spark)
+    designs, moments = _designs(spark, root), mmrm.pattern_moments(_panel(spark, root)).checkpoint()
+    stages = final_effect.both_stages(mmrm.inference(mmrm.fit_moments(moments, designs)), designs)
+    return final_effect.dropout_tipping_point(stages, final_effect.missing_shares(moments, designs))
+
+
+def planned_operating_characteristics(spark: SparkSession, root: str) -> DataFrame:
+    """What every registered design can expect before it starts."""
+    from stagewise.plans import prospects
+
+    shared_dir(spark)
+    return prospects.planned_operating_characteristics(
+        read_table(spark, root, "studies"), _designs(spark, root), read_table(spark, root, "moment_lines"))
+
+
 def environment_comparison(spark: SparkSession, root: str) -> DataFrame:
     """How much longer one benchmark environment takes than another, over all sweeps."""
     from stagewise.plans import timings

@@ -59,14 +59,13 @@ def by_subject(visits: DataFrame) -> DataFrame:
     return visits.repartition(*SUBJECT)
 
 
-def current_rows(visits: DataFrame) -> DataFrame:
-    """One row per scheduled visit key: the winning entry with its own, unsettled arm.
+def winning_entry() -> Column:
+    """Aggregate that picks the entry which counts among those of one visit.
 
-    The winner is the maximum of (recorded_at, y, ...) as a struct; Spark
-    orders a null ``y`` below every number, which is exactly "null last".
-    This is a hash aggregate, so a hot study is spread over its subjects.
+    It is the maximum of (recorded_at, y, ...) as a struct; Spark orders a
+    null ``y`` below every number, which is exactly "null last".
     """
-    pick = F.max(
+    return F.max(
         F.struct(
             F.col("recorded_at"),
             F.col("y"),
@@ -74,8 +73,15 @@ def current_rows(visits: DataFrame) -> DataFrame:
             clean_source(F.col("source")).alias("source"),
             F.col("arm"),
         )
-    ).alias("w")
-    rows = by_subject(visits.filter(scheduled())).groupBy(*VISIT_KEY).agg(pick)
+    )
+
+
+def current_rows(visits: DataFrame) -> DataFrame:
+    """One row per scheduled visit key: the winning entry with its own, unsettled arm.
+
+    This is a hash aggregate, so a hot study is spread over its subjects.
+    """
+    rows = by_subject(visits.filter(scheduled())).groupBy(*VISIT_KEY).agg(winning_entry().alias("w"))
     return rows.select(
         *VISIT_KEY,
         F.col("w.arm").alias("row_arm"),
