@@ -112,21 +112,29 @@ def study_enrollment(spark: SparkSession, root: str) -> DataFrame:
     return panel.study_enrollment(complete_subjects(spark, root), _designs(spark, root))
 
 
+def _cells(spark: SparkSession, root: str) -> DataFrame:
+    return models.cell_stats(models.arm_moments(_panel(spark, root)))
+
+
+def _fits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    prepare(spark)
+    return analysis.fit_stages(_clean(spark, root))
+
+
 def cell_means(spark: SparkSession, root: str) -> DataFrame:
-    return models.cell_means(_stages(spark, root).cells)
+    return models.cell_means(_cells(spark, root))
 
 
 def class_levels(spark: SparkSession, root: str) -> DataFrame:
-    return models.class_levels(panel.model_rows(panel.change_from_baseline(_clean(spark, root))))
+    return models.class_levels(_cells(spark, root))
 
 
 def fit_ar1(spark: SparkSession, root: str) -> DataFrame:
-    return _stages(spark, root).fits
+    return _fits(spark, root)[1]
 
 
 def fixed_effects(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
-    return models.fixed_effects(s.cells, s.fits)
+    return models.fixed_effects(*_fits(spark, root))
 
 
 def contrast_estimate(spark: SparkSession, root: str) -> DataFrame:
@@ -142,8 +150,7 @@ def contrast_inference(spark: SparkSession, root: str) -> DataFrame:
 
 
 def effect_tests(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
-    return models.effect_tests(s.cells, s.fits)
+    return models.effect_tests(*_fits(spark, root))
 
 
 # -- decisions ------------------------------------------------------------------

@@ -43,21 +43,27 @@ class StageAnalysis:
     inference: DataFrame
 
 
+def fit_stages(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cell moments and fits of every study stage, from one pass over the visit rows.
+
+    The moments (a few rows per study stage) and the fits are checkpointed to the shared folder, so that
+    later steps never go back to the visits, and the optimiser does not push later filters into the
+    closed-form fit expressions.
+    """
+    shared_dir(clean.sparkSession)
+    moments = models.arm_moments(panel.change_from_baseline(clean)).checkpoint()
+    return models.cell_stats(moments), models.fit_ar1(moments).checkpoint()
+
+
 def analyse_stages(clean: DataFrame, designs: DataFrame, design: Design = DEFAULT_DESIGN) -> StageAnalysis:
     """Change from baseline, completeness, fit, contrast and inference for every study stage.
 
-    The cell moments and the fits (a few dozen rows per study stage) are
-    checkpointed to the shared folder: the visit rows are then read once for
-    all later steps, and the optimiser does not push later filters into the
-    closed-form fit expressions.  The inference table (one row per study
-    stage) is checkpointed too, so decisions that read both stages do not
+    The inference table (one row per study stage) is checkpointed, so decisions that read both stages do not
     repeat the t and F tail computations.
     """
-    shared_dir(clean.sparkSession)
+    cells, fits = fit_stages(clean)
     chg = panel.change_from_baseline(clean)
     subjects = panel.complete_subjects(chg)
-    cells = models.cell_stats(panel.model_rows(chg)).checkpoint()
-    fits = models.fit_ar1(cells, subjects).checkpoint()
     targets = designs_for(fits.select("study_id").distinct(), designs, design)
     estimates = models.contrast_estimate(fits, cells, targets)
     dfs = models.contrast_df(fits)

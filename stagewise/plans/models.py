@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.dist import f_upper_tail, t_quantile, t_two_sided_p
-from stagewise.plans.panel import MODELLED_VISITS, N_MODELLED
+from stagewise.plans.panel import MODELLED_VISITS, N_MODELLED, subject_changes
 
 STAGE = ["study_id", "stage"]
 FIRST, LAST = MODELLED_VISITS[0], MODELLED_VISITS[-1]
@@ -40,19 +40,29 @@ def finite(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def cell_stats(rows: DataFrame) -> DataFrame:
-    """Per (study, stage, arm, t): n, mean change, centred sum of squares and lag cross-products.
+def arm_moments(panel: DataFrame) -> DataFrame:
+    """Per (study, stage, arm), complete and other subjects apart: their number, means, variances and lag covariances.
+
+    All that the closed form needs comes from this one aggregation of the panel, with Spark's numerically stable
+    central moments.  Study stages without a complete subject are in it too.
+    """
+    aggs = [F.count(F.lit(1)).alias("n"), *[F.avg(f"c{k}").alias(f"mean{k}") for k in range(N_MODELLED)],
+            *[F.var_pop(f"c{k}").alias(f"var{k}") for k in range(N_MODELLED)],
+            *[F.covar_pop(f"c{k}", f"c{k - 1}").alias(f"lag{k}") for k in range(1, N_MODELLED)]]
+    complete = F.col("mask") == 2**N_MODELLED - 1
+    return subject_changes(panel).withColumn("complete", complete).groupBy(*STAGE, "arm", "complete").agg(*aggs)
+
+
+def cell_stats(moments: DataFrame) -> DataFrame:
+    """Per (study, stage, arm, t) of complete subjects: n, mean change, centred sum of squares and lag cross-products.
 
     ``ss`` is the sum of squared deviations from the cell mean; ``cp`` the
-    sum of products of deviations at t and t-1 of the same subjects.  Both
-    come from Spark's numerically stable central-moment aggregates.
+    sum of products of deviations at t and t-1 of the same subjects.
     """
-    return rows.groupBy(*STAGE, "arm", "t").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("chg").alias("mean_chg"),
-        (F.var_pop("chg") * F.count(F.lit(1))).alias("ss"),
-        (F.covar_pop("chg", "chg_prev") * F.count("chg_prev")).alias("cp"),
-    )
+    n = F.col("n")
+    cells = [F.struct(F.lit(t).alias("t"), n.alias("n"), F.col(f"mean{k}").alias("mean_chg"), (F.col(f"var{k}") * n).alias("ss"),
+                      (F.col(f"lag{k}") * n if k else F.lit(None).cast("double")).alias("cp")) for k, t in enumerate(MODELLED_VISITS)]
+    return moments.where("complete").select(*STAGE, "arm", F.inline(F.array(*cells)))
 
 
 def cell_means(cells: DataFrame) -> DataFrame:
@@ -135,17 +145,17 @@ def fit_from_cells(cells: DataFrame, stages: DataFrame) -> DataFrame:
     return fits
 
 
-def stage_counts(subjects: DataFrame) -> DataFrame:
+def stage_counts(moments: DataFrame) -> DataFrame:
     """Every study stage with its complete-subject count per arm."""
-    return subjects.groupBy(*STAGE).agg(
-        F.count(F.when(F.col("complete") & (F.col("arm") == 0), 1)).alias("n0"),
-        F.count(F.when(F.col("complete") & (F.col("arm") == 1), 1)).alias("n1"),
-    )
+    def complete(arm: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("complete") & (F.col("arm") == arm), F.col("n"))), F.lit(0))
+
+    return moments.groupBy(*STAGE).agg(complete(0).alias("n0"), complete(1).alias("n1"))
 
 
-def fit_ar1(cells: DataFrame, subjects: DataFrame) -> DataFrame:
-    """REML fit of the AR(1) model for every study stage present in the panel."""
-    return fit_from_cells(cells, stage_counts(subjects))
+def fit_ar1(moments: DataFrame) -> DataFrame:
+    """REML fit of the AR(1) model for every study stage in ``arm_moments``."""
+    return fit_from_cells(cell_stats(moments), stage_counts(moments))
 
 
 def arm_pairs(cells: DataFrame) -> DataFrame:
@@ -247,10 +257,10 @@ def fixed_effects(cells: DataFrame, fits: DataFrame) -> DataFrame:
     return pairs.select(*STAGE, F.inline(F.when(F.col("t") == LAST, at_ref).otherwise(others)))
 
 
-def class_levels(rows: DataFrame) -> DataFrame:
+def class_levels(cells: DataFrame) -> DataFrame:
     """Level tables of the factors arm and t per study stage, reference (largest) level last."""
-    arms = rows.select(*STAGE, F.lit("arm").alias("factor"), F.col("arm").alias("level")).distinct()
-    visits = rows.select(*STAGE, F.lit("t").alias("factor"), F.col("t").alias("level")).distinct()
+    arms = cells.select(*STAGE, F.lit("arm").alias("factor"), F.col("arm").alias("level")).distinct()
+    visits = cells.select(*STAGE, F.lit("t").alias("factor"), F.col("t").alias("level")).distinct()
     levels = arms.unionByName(visits)
     factor = Window.partitionBy(*STAGE, "factor")
     return levels.select(

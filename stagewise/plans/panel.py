@@ -43,23 +43,12 @@ def complete_subjects(panel: DataFrame) -> DataFrame:
     ).withColumn("complete", F.col("n_visits") == N_MODELLED)
 
 
-def with_completeness(panel: DataFrame) -> DataFrame:
-    """Flag rows of complete subjects with a window, keeping the subject partitioning."""
-    subject = Window.partitionBy(*SUBJECT)
-    n_visits = F.count(F.when(usable(), 1)).over(subject)
-    return panel.withColumn("complete", n_visits == N_MODELLED)
-
-
-def model_rows(panel: DataFrame) -> DataFrame:
-    """Post-baseline rows of complete subjects, each with the change at the previous visit.
-
-    Complete subjects have every visit 1..10, so the previous row is visit
-    ``t - 1``; at visit 2 it is the baseline, whose change is null.
-    """
-    subject_by_t = Window.partitionBy(*SUBJECT).orderBy("t")
-    flagged = with_completeness(panel).filter(F.col("complete"))
-    return flagged.withColumn("chg_prev", F.lag("chg").over(subject_by_t)).filter(
-        F.col("t").between(MODELLED_VISITS[0], MODELLED_VISITS[-1])
+def subject_changes(panel: DataFrame) -> DataFrame:
+    """One row per subject: its arm, the ``mask`` of its usable visits, and its change at each of them (``c0``, ``c1``, ...)."""
+    return panel.groupBy(*SUBJECT).agg(
+        F.max("arm").alias("arm"),
+        F.coalesce(F.sum(F.when(usable(), F.expr(f"shiftleft(1L, t - {MODELLED_VISITS[0]})"))), F.lit(0)).alias("mask"),
+        *[F.max(F.when(F.col("t") == v, F.col("chg"))).alias(f"c{k}") for k, v in enumerate(MODELLED_VISITS)],
     )
 
 

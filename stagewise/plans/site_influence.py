@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stagewise.design import DEFAULT_DESIGN, Design
 from stagewise.plans import mmrm
 from stagewise.plans.all_subjects import decide, usable_inference
+from stagewise.plans.panel import subject_changes
 from stagewise.plans.sites import current_sites
 from stagewise.plans.visits import SUBJECT
 
@@ -49,7 +50,7 @@ def site_influence(changes: DataFrame, enrollments: DataFrame, designs: DataFram
     Subjects without a site always stay.  The values without a site are null where no stage can be fitted then.
     """
     placed = current_sites(enrollments).select(*SUBJECT, "site_id")
-    subjects = mmrm.subject_changes(changes).join(placed, SUBJECT, "left").checkpoint()
+    subjects = subject_changes(changes).join(placed, SUBJECT, "left").checkpoint()
     total = mmrm.moments_of(subjects).checkpoint()
     own = mmrm.moments_of(subjects.where("site_id is not null"), "site_id").checkpoint()
     cases = own.groupBy("study_id", "site_id").agg(F.sum("n").alias("subjects"))
