@@ -27,12 +27,12 @@ FAR = 9.0
 
 def planned_effects(studies: DataFrame, designs: DataFrame, lines: DataFrame) -> DataFrame:
     """Every registered design with its ``plan``, and the ``difference`` (arm 0 minus arm 1) and ``variance`` planned at its target visit."""
-    def arm(k: int) -> DataFrame:
-        return planned_changes(lines).where(F.col("arm") == k).groupBy("profile_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("t", F.struct("planned_mean", "planned_sd")))).alias(f"arm{k}"))
-
-    rows = designs.join(studies.select("study_id", "profile_id"), "study_id").join(arm(0), "profile_id", "left").join(arm(1), "profile_id", "left")
-    plan = F.when(F.col("profile_id").isNull(), "no_profile").when(F.col("arm0").isNull() | F.col("arm1").isNull(), "no_file").otherwise("ok")
+    visit = F.struct("t", F.struct("planned_mean", "planned_sd"))
+    profiles = planned_changes(lines).groupBy("profile_id").agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("arm") == k, visit))).alias(f"arm{k}") for k in (0, 1)])
+    rows = designs.join(studies.select("study_id", "profile_id"), "study_id").join(profiles, "profile_id", "left")
+    both = (F.size("arm0") > 0) & (F.size("arm1") > 0)
+    plan = F.when(F.col("profile_id").isNull(), "no_profile").when(F.coalesce(both, F.lit(False)), "ok").otherwise("no_file")
     at = [F.try_element_at(f"arm{k}", F.col("target_visit")) for k in (0, 1)]
     return rows.withColumns({
         "plan": plan, "difference": at[0]["planned_mean"] - at[1]["planned_mean"],
