@@ -1,16 +1,15 @@
 """Keep clean tables current while the raw feeds arrive as streams.
 
-Pattern shared by the jobs here: a streaming aggregation holds, per key, the
-winning row seen so far (the same ``max(struct(...))`` rule as the batch
-job, kept in the checkpointed state store, with no watermark, because a
-correction or a late row may arrive at any time).  Each micro-batch's
-updated winners are appended to a change log, one folder per epoch written
-with overwrite, so a batch replayed after a restart rewrites the same folder
-and nothing is applied twice.  The current table is the winner per key over
-the change log (merge on read); ``compact`` materialises it.
-
-State grows with the number of keys; on a cluster configure the RocksDB
-state store provider for these queries.
+Pattern shared by the visit and timing jobs: each micro-batch is reduced to
+its winning row per key (the same ``max(struct(...))`` rule as the batch
+job) and appended to a change log, one folder per epoch written with
+overwrite, so a batch replayed after a restart rewrites the same folder and
+nothing is applied twice.  The current table is the winner per key over the
+change log (merge on read).  A correction or a late row may arrive at any
+time, and no key has to be held in memory for it.
+
+Every batch has a fixed cost, and some read the log back.  So a long backlog
+is read in few large batches, not file by file.
 """
 
 from __future__ import annotations
@@ -24,8 +23,12 @@ from stagewise.plans.visits import VISIT_KEY
 from stagewise.sources.versions import save_version
 
 
-def read_feed(spark: SparkSession, source: str, schema, max_files: int) -> DataFrame:
-    """Stream the Parquet files at ``source`` in file order, ``max_files`` per batch.
+#: A backlog is read in batches of this many bytes, or in this many batches if they would be more.
+BATCH_BYTES, BATCHES = 256 * 2**20, 4
+
+
+def read_feed(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files at ``source`` in file order, ``max_files`` per batch or as many as ``BATCH_BYTES`` allows.
 
     ``source`` may be a folder of files or a single file; a single file is
     streamed from its folder with a file-name filter.
@@ -33,7 +36,12 @@ def read_feed(spark: SparkSession, source: str, schema, max_files: int) -> DataF
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is None:
+        size = fs.getContentSummary(path).getLength()
+        reader = reader.option("maxBytesPerTrigger", max(BATCH_BYTES, -(-size // BATCHES)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.isFile(path):
         return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
@@ -49,11 +57,11 @@ def _visit_winners(raw: DataFrame) -> DataFrame:
     return raw.filter(visits.scheduled()).groupBy(*VISIT_KEY).agg(pick.alias("w"))
 
 
-def _epoch_writer(path: str, after=None):
+def _epoch_writer(path: str, winners, after=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        winners(batch).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
         if after is not None:
-            after(batch, epoch_id)
+            after(epoch_id)
 
     return write
 
@@ -73,12 +81,12 @@ def current_visits(spark: SparkSession, changes: str, schema) -> DataFrame:
     return _current_from(_read_log(spark, changes, schema))
 
 
-def stream_visit_feed(spark: SparkSession, source: str, out_dir: str, max_files: int = 1,
+def stream_visit_feed(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
                       readiness_designs: DataFrame | None = None) -> DataFrame:
     """Maintain the clean visit table (and the quarantine) from a stream of feed files.
 
     ``source`` is a folder (or file) of Parquet feed files, consumed in file
-    order, ``max_files`` per micro-batch.  Writes ``quarantine`` (append),
+    order (see ``read_feed`` for ``max_files``).  Writes ``quarantine`` (append),
     ``changes`` (the upsert log) and, at the end, the compacted
     ``clean_visits``; returns the compacted table read back.  With
     ``readiness_designs`` each batch also refreshes ``readiness`` for the
@@ -91,25 +99,24 @@ def stream_visit_feed(spark: SparkSession, source: str, out_dir: str, max_files:
         .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
         .trigger(availableNow=True).start()
     )
-    winners = _visit_winners(raw)
+    schema = _visit_winners(raw).schema
     changes = f"{out_dir}/changes"
     after = None
     if readiness_designs is not None:
-        after = _readiness_refresh(spark, changes, winners.schema, f"{out_dir}/readiness", readiness_designs)
+        after = _readiness_refresh(spark, changes, schema, f"{out_dir}/readiness", readiness_designs)
     upserts = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(changes, after))
+        raw.writeStream.foreachBatch(_epoch_writer(changes, _visit_winners, after))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/changes")
         .trigger(availableNow=True).start()
     )
     _run(quarantine)
     _run(upserts)
-    return save_version(current_visits(spark, changes, winners.schema), f"{out_dir}/clean_visits")
+    return save_version(current_visits(spark, changes, schema), f"{out_dir}/clean_visits")
 
 
 def _readiness_refresh(spark, changes: str, schema, path: str, designs: DataFrame):
-    def refresh(batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("study_id", "stage").distinct()
+    def refresh(epoch_id: int) -> None:
+        touched = _read_log(spark, f"{changes}/epoch={epoch_id}", schema).select("study_id", "stage").distinct()
         log = _read_log(spark, changes, schema).join(touched, ["study_id", "stage"], "left_semi")
         clean = _current_from(log)
         subjects = panel.complete_subjects(panel.change_from_baseline(clean))
@@ -159,22 +166,22 @@ def stream_run_log(spark: SparkSession, source: str, out_dir: str, max_files: in
     return spark.read.schema(deduped.schema).parquet(f"{out_dir}/runs")
 
 
+def _timing_winners(raw: DataFrame) -> DataFrame:
+    env = F.upper(F.trim(F.col("env")))
+    return raw.groupBy("suite_id", env.alias("env"), "size").agg(F.max(F.struct("saved_at", "seconds")).alias("w"))
+
+
 def stream_bench_results(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
     """Keep each sweep's latest saved results current as saves stream in."""
     raw = read_feed(spark, source, BENCH_TIMINGS, max_files)
-    env = F.upper(F.trim(F.col("env")))
-    winners = raw.groupBy("suite_id", env.alias("env"), "size").agg(
-        F.max(F.struct("saved_at", "seconds")).alias("w")
-    )
     changes = f"{out_dir}/changes"
     query = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(changes))
+        raw.writeStream.foreachBatch(_epoch_writer(changes, _timing_winners))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/changes")
         .trigger(availableNow=True).start()
     )
     _run(query)
-    log = spark.read.schema(winners.schema).parquet(changes)
+    log = _read_log(spark, changes, _timing_winners(raw).schema)
     cells = log.groupBy("suite_id", "env", "size").agg(F.max("w").alias("w")).select(
         "suite_id", "env", "size",
         F.col("w.saved_at").alias("saved_at"), F.col("w.seconds").alias("seconds"),

@@ -1,3 +1,7 @@
+import os
+
+import pytest
+
 from stagewise.catalog import VISITS, table_path
 from stagewise.plans import visits
 from stagewise.streaming import feeds
@@ -17,3 +21,13 @@ def test_stream_restart_gives_batch_result(spark, data_dir, scratch):
     assert again == expected
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == visits.quarantine_rows(raw).count()
+
+
+@pytest.mark.parametrize(("stream", "table", "schema", "name"), [
+    (feeds.stream_visit_feed, "visits", VISITS, "changes"),
+])
+def test_a_backlog_of_many_files_takes_few_batches(spark, data_dir, scratch, stream, table, schema, name):
+    spark.read.schema(schema).parquet(table_path(f"{data_dir}/sf0.001", table)).repartition(9).write.parquet(f"{scratch}/feed")
+    assert stream(spark, f"{scratch}/feed", f"{scratch}/out").count() > 0
+    done = [file for file in os.listdir(f"{scratch}/out/_checkpoints/{name}/commits") if file.isdigit()]
+    assert 1 <= len(done) <= feeds.BATCHES
