@@ -146,7 +146,7 @@ def current_readiness(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_interim_readiness(spark: SparkSession, source: str, designs: DataFrame, out_dir: str,
-                             max_files: int = 1) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     """Track complete subjects per study stage and arm, and readiness, as visits stream in."""
     stream_visit_feed(spark, source, out_dir, max_files, readiness_designs=designs)
     return current_readiness(spark, f"{out_dir}/readiness")

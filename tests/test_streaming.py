@@ -2,8 +2,9 @@ import os
 
 import pytest
 
+from stagewise import jobs
 from stagewise.catalog import VISITS, table_path
-from stagewise.plans import visits
+from stagewise.plans import panel, visits
 from stagewise.streaming import feeds
 
 
@@ -23,6 +24,16 @@ def test_stream_restart_gives_batch_result(spark, data_dir, scratch):
     assert quarantined == visits.quarantine_rows(raw).count()
 
 
+def test_readiness_follows_visits_over_several_batches(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    raw, designs = spark.read.schema(VISITS).parquet(table_path(root, "visits")), jobs.resolve_designs(spark, root)
+    raw.repartition(3).write.parquet(f"{scratch}/feed")
+    subjects = panel.complete_subjects(panel.change_from_baseline(visits.clean_visits(raw)))
+    expected = panel.interim_readiness(panel.study_enrollment(subjects, designs))
+    found = feeds.stream_interim_readiness(spark, f"{scratch}/feed", designs, f"{scratch}/out", max_files=1)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 @pytest.mark.parametrize(("stream", "table", "schema", "name"), [
     (feeds.stream_visit_feed, "visits", VISITS, "changes"),
 ])
