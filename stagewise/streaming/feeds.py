@@ -171,7 +171,7 @@ def _timing_winners(raw: DataFrame) -> DataFrame:
     return raw.groupBy("suite_id", env.alias("env"), "size").agg(F.max(F.struct("saved_at", "seconds")).alias("w"))
 
 
-def stream_bench_results(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
+def stream_bench_results(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep each sweep's latest saved results current as saves stream in."""
     raw = read_feed(spark, source, BENCH_TIMINGS, max_files)
     changes = f"{out_dir}/changes"
