@@ -152,7 +152,7 @@ def stream_interim_readiness(spark: SparkSession, source: str, designs: DataFram
     return current_readiness(spark, f"{out_dir}/readiness")
 
 
-def stream_run_log(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
+def stream_run_log(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Append each new run to the clean run table; repeats of a run id add nothing."""
     raw = read_feed(spark, source, RUN_LOG, max_files)
     deduped = runs.normalise_runs(raw).dropDuplicates(["run_id"])

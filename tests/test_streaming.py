@@ -3,7 +3,7 @@ import os
 import pytest
 
 from stagewise import jobs
-from stagewise.catalog import BENCH_TIMINGS, VISITS, table_path
+from stagewise.catalog import BENCH_TIMINGS, RUN_LOG, VISITS, table_path
 from stagewise.plans import panel, visits
 from stagewise.streaming import feeds
 
@@ -36,6 +36,7 @@ def test_readiness_follows_visits_over_several_batches(spark, data_dir, scratch)
 
 @pytest.mark.parametrize(("stream", "table", "schema", "name"), [
     (feeds.stream_visit_feed, "visits", VISITS, "changes"),
+    (feeds.stream_run_log, "run_log", RUN_LOG, "runs"),
     (feeds.stream_bench_results, "bench_timings", BENCH_TIMINGS, "changes"),
 ])
 def test_a_backlog_of_many_files_takes_few_batches(spark, data_dir, scratch, stream, table, schema, name):
