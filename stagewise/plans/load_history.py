@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.plans.visits import SUBJECT, VISIT_KEY, by_subject, scheduled, winning_entry
+from stagewise.plans.visits import SUBJECT, VISIT_KEY, scheduled, winning_entry
+
+#: Tasks that sort the entries, for each partition the feed is read in.
+TASKS_PER_PARTITION = 8
 
 
 def visit_entries(feed: DataFrame) -> DataFrame:
-    """One row per visit and load: its raw rows, the arm entered, and the arm that the load before it left there."""
-    loads = by_subject(feed.withColumn("load_date", F.to_date("recorded_at"))).groupBy(*VISIT_KEY, "load_date").agg(
+    """One row per visit and load: its raw rows, the arm entered, and the arm that the load before it left there.
+
+    Each task sorts its subjects' entries several times, so a longer feed is dealt to more tasks, not to larger ones.
+    """
+    tasks = max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_PARTITION * feed.rdd.getNumPartitions())
+    loads = feed.withColumn("load_date", F.to_date("recorded_at")).repartition(tasks, *SUBJECT).groupBy(*VISIT_KEY, "load_date").agg(
         F.count("*").alias("rows"), winning_entry()["arm"].alias("arm"))
     of_visit = Window.partitionBy(*VISIT_KEY).orderBy("load_date")
     return loads.withColumns({"known": F.row_number().over(of_visit) > 1, "arm_before": F.lag("arm").over(of_visit)})

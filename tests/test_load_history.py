@@ -5,7 +5,7 @@ import random
 
 from test_all_subjects import FEED
 
-from stagewise.plans.load_history import visit_load_history
+from stagewise.plans.load_history import TASKS_PER_PARTITION, visit_entries, visit_load_history
 from stagewise.plans.visits import SUBJECT, clean_visits
 
 DAY = dt.datetime(2025, 5, 1)
@@ -50,3 +50,9 @@ def test_tipped_arm_changes_every_known_visit(spark):
     got = visit_load_history(spark.createDataFrame(rows, FEED)).orderBy("load_date").collect()
     assert [(row.added, row.changed, row.studies_touched, row.table_rows) for row in got] == [(2, 0, 1, 2), (2, 0, 1, 4), (1, 4, 1, 5), (0, 0, 0, 5)]
     assert visit_load_history(spark.createDataFrame([], FEED)).count() == 0
+
+
+def test_a_longer_feed_is_dealt_to_more_tasks(spark):
+    feed = spark.createDataFrame(made_up_feed(1), FEED)
+    for parts in (5, 20):
+        assert visit_entries(feed.repartition(parts)).rdd.getNumPartitions() == TASKS_PER_PARTITION * parts
