@@ -57,6 +57,15 @@ def test_t_quantile_and_f_tail():
     assert f[0] == pytest.approx(t[0], rel=1e-10)
 
 
+def test_t_quantiles_need_few_looks_at_the_tail(monkeypatch):
+    tail, looks = dist.t_two_sided_p_np, []
+    monkeypatch.setattr(dist, "t_two_sided_p_np", lambda t, df: looks.append(len(t)) or tail(t, df))
+    prob, df = np.array([0.975, 0.6, 0.9995, 0.95, 0.975]), np.array([7.2, 1.5, 0.8, 400.0, 1e6])
+    q = dist.t_quantile_np(prob, df)
+    assert len(looks) <= 25
+    assert tail(q, df) == pytest.approx(2 * (1 - prob), rel=1e-9)
+
+
 def test_pandas_udfs_handle_nulls(spark):
     df = spark.createDataFrame([(2.0, 10.0), (None, 10.0), (1.0, None)], "t double, df double")
     out = df.select(dist.t_two_sided_p(F.col("t"), F.col("df")).alias("p")).collect()
