@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from stagewise.functions import text
 from stagewise.plans import loads, panel, visits
 
 DDL = ("study_id bigint, stage int, arm int, subject_id bigint, t int, visit string, y double, "
@@ -80,3 +83,10 @@ def test_nightly_merge_equals_full_clean_and_is_idempotent(spark, scratch):
     loads.merge_batch(spark, raw.filter(raw.recorded_at >= cut), table)
     twice = sorted(loads.read_clean(spark, table).collect())
     assert once == twice == sorted(visits.clean_visits(raw).collect())
+
+
+def test_only_values_with_an_unusual_edge_are_searched_for_spaces(spark, monkeypatch):
+    rows = spark.createDataFrame([(" web",), ("web\u00a0",), ("web",), ("\u2009",), ("",), (None,)], "source string")
+    assert [r[0] for r in rows.select(text.strip_space(F.col("source"))).collect()] == ["web", "web", "web", "", "", None]
+    monkeypatch.setattr(text, "EDGE_SPACE", "^.*$")  # a search would now empty the value
+    assert [r[0] for r in rows.select(text.strip_space(F.col("source"))).collect()] == ["", "", "web", "", "", None]
