@@ -45,6 +45,18 @@ def test_clean_visit_rules(spark):
     assert clean[(2, 7, 2)].arm == 1
 
 
+def test_cleaning_sorts_the_feed_once_without_aggregates(spark, capsys):
+    """Made-up entries of one visit that tie on time, value or both; the one that is largest throughout counts."""
+    rows = [(3, 1, arm, 9, 4, "t4", y, d(seen), d(9), source, None)
+            for arm, y, seen, source in [(1, None, 8, "x"), (0, 2.0, 7, "b"), (1, 2.0, 8, "A "), (0, 2.0, 8, " b"), (1, 2.0, 8, "B")]]
+    clean = visits.current_rows(feed(spark, rows + rows))
+    (row,) = clean.collect()
+    assert (row.y, row.measured_at, row.source, row.row_arm) == (2.0, d(8), "b", 1)
+    visits.clean_visits(feed(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
 def test_quarantine_and_conflicts(spark):
     q = visits.quarantine_visits(feed(spark)).collect()
     assert [(r.t, r.rows) for r in q] == [(99, 1)]
